@@ -236,8 +236,8 @@ def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
             .filter(F.col("_r") <= limit).select("app_id", "len", "token"))
 
 
-def threshold_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, max_len: int) -> DataFrame:
-    """All scored (probe, candidate) pairs that share a prefix token and pass the length filter.
+def candidate_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, max_len: int) -> DataFrame:
+    """Distinct (probe, candidate) pairs that share a prefix token and pass the length filter.
 
     Contains every pair whose score reaches the measure's threshold (and others).
     """
@@ -250,16 +250,21 @@ def threshold_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure,
     p_pre = _prefixes(p_tok, freq).withColumnRenamed("app_id", "p_id").withColumnRenamed("len", "p_len")
     c_pre = _prefixes(c_tok, freq).withColumnRenamed("app_id", "c_id").withColumnRenamed("len", "c_len")
     ranges = F.broadcast(bounds.select(F.col("len").alias("p_len"), "lo", "hi"))
-    pairs = (p_pre.join(c_pre, "token").join(ranges, "p_len")
-             .filter((F.col("c_len") >= F.col("lo")) & (F.col("c_len") <= F.col("hi")))
-             .select("p_id", "c_id").distinct())
-    return _score(pairs, candidates, measure)
+    return (p_pre.join(c_pre, "token").join(ranges, "p_len")
+            .filter((F.col("c_len") >= F.col("lo")) & (F.col("c_len") <= F.col("hi")))
+            .select("p_id", "c_id").distinct())
 
 
-def _score(pairs: DataFrame, candidates: DataFrame, measure: Measure) -> DataFrame:
+def _scored(pairs: DataFrame, candidates: DataFrame, measure: Measure) -> DataFrame:
+    """Pairs with the candidate's ``first_seq`` and the exact ``similarity``."""
     cands = candidates.select(F.col("app_id").alias("c_id"), F.col("first_seq").alias("c_seq"))
-    scored = pairs.join(cands, "c_id")
-    return scored.withColumn("similarity", measure.score(F.col("p_id"), F.col("c_id")))
+    return (pairs.join(cands, "c_id")
+            .withColumn("similarity", measure.score(F.col("p_id"), F.col("c_id"))))
+
+
+def threshold_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, max_len: int) -> DataFrame:
+    """Scored candidate pairs: every pair whose score reaches the threshold is among them."""
+    return _scored(candidate_pairs(probes, candidates, measure, max_len), candidates, measure)
 
 
 def _best(scored: DataFrame) -> DataFrame:
@@ -285,25 +290,33 @@ def accepted_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
 
 # ---------------------------------------------------------------- stage 2: residual search
 
+def _best_key() -> Column:
+    return F.struct((-F.col("similarity")).alias("neg"), "c_seq", "c_id", "similarity")
+
+
 def best_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
     """The best candidate of every probe ('' and 0 when nothing scores above 0)."""
     spark = dimension.sparkSession
     probes, candidates = _side(dimension, True), _side(dimension, False)
     max_len = _max_len(probes, candidates)
-    scored = stage_table(spark, threshold_pairs(probes, candidates, measure, max_len),
-                         f"{measure.name}_threshold_pairs")
+    scored = threshold_pairs(probes, candidates, measure, max_len)
+    # One aggregate gives each probe's best accepted pair and a lower bound of its best score.
+    per_probe = scored.groupBy("p_id").agg(
+        F.min(F.when(measure.accepted(F.col("similarity")), _best_key())).alias("_b"),
+        F.max("similarity").alias("floor_score"))
+    per_probe = stage_table(spark, per_probe, f"{measure.name}_stage1_per_probe")
+    accepted = (per_probe.filter(F.col("_b").isNotNull())
+                .select("p_id", F.col("_b.c_id").alias("c_id"), F.col("_b.similarity").alias("similarity")))
 
-    accepted = _best(scored.filter(measure.accepted(F.col("similarity"))))
-    found = scored.groupBy("p_id").agg(F.max("similarity").alias("floor_score"))
     residual = (probes.withColumnRenamed("app_id", "p_id")
                 .join(accepted.select("p_id"), "p_id", "left_anti")
-                .join(found, "p_id", "left"))
+                .join(per_probe.select("p_id", "floor_score"), "p_id", "left"))
     lo, hi = measure.length_range(F.col("len"), F.col("floor_score"), max_len)
     lengths = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-    wanted = residual.select("p_id", F.explode(lengths).alias("c_len"))
+    wanted = residual.select("p_id", "floor_score", F.explode(lengths).alias("c_len"))
     cands = candidates.select(F.col("app_id").alias("c_id"), F.col("len").alias("c_len"))
-    residual_pairs = wanted.join(cands, "c_len").select("p_id", "c_id")
-    residual_best = _best(_score(residual_pairs, candidates, measure))
+    pairs = wanted.join(cands, "c_len").select("p_id", "c_id")
+    residual_best = _best(_scored(pairs, candidates, measure))
 
     best = accepted.unionByName(residual_best)
     out = probes.select(F.col("app_id").alias("p_id")).join(best, "p_id", "left")
