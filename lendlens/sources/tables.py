@@ -96,6 +96,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     writer = df.write.format(fmt).mode(mode)
     if fmt == "csv":
         options.setdefault("header", "true")
+        options.setdefault("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # Leading and trailing spaces are data (device-reported names carry them).
+        options.setdefault("ignoreLeadingWhiteSpace", "false")
+        options.setdefault("ignoreTrailingWhiteSpace", "false")
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)
