@@ -75,3 +75,11 @@ def test_id_text_splits_into_bounded_lines(spark):
     got = [int(x) for ln in lines for x in ln.split(",")]
     assert sorted(got) == list(range(1, 1001))
     assert all([int(x) for x in ln.split(",")] == sorted(int(x) for x in ln.split(",")) for ln in lines)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_credit_feature_table(spark, request, folder):
+    from lendlens.plans import features
+    tables = request.getfixturevalue(folder)
+    assert assert_same(features.borrower_credit_features(spark, tables), tables,
+                       features.BORROWER_CREDIT_FEATURES_SQL) > 0
