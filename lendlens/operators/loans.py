@@ -64,19 +64,32 @@ def unique_orders(orders: DataFrame) -> DataFrame:
     return first_row_per_key(orders, ["order_no"])
 
 
+ROOT_COLUMNS = ("order_no", "row_seq", "is_passive_leng", "leng_order_no")
+
+
 def extension_roots(orders: DataFrame) -> DataFrame:
-    """Order numbers of original loans that were extended (``root_order_no``)."""
+    """Order numbers of original loans that were extended (``root_order_no``).
+
+    ``orders`` holds one row per order number; only the columns in
+    ``ROOT_COLUMNS`` are read.
+    """
     return (orders.filter((F.col("is_passive_leng") == 1) & F.col("leng_order_no").isNull())
             .select(F.col("order_no").alias("root_order_no")).distinct())
 
 
+def roots_of_raw(orders: DataFrame) -> DataFrame:
+    """Roots straight from raw orders: the de-duplication runs on a four-column projection, so the
+    shuffle it needs is narrow even though the full order rows are de-duplicated separately."""
+    return extension_roots(unique_orders(orders.select(*ROOT_COLUMNS)))
+
+
 def is_final_link() -> Column:
     """The last extension of a chain: names a root, was not extended further, is an extension."""
     return (F.col("leng_order_no").isNotNull() & (F.col("is_passive_leng") == 0)
             & (F.col("is_leng") == 1))
 
 
-def mark_chains(orders: DataFrame) -> DataFrame:
+def mark_chains(orders: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Add ``chain_root`` (the root this row belongs to, else null) and ``is_root``.
 
     A row belongs to a chain when its ``order_no`` is a root or its
@@ -85,7 +98,7 @@ def mark_chains(orders: DataFrame) -> DataFrame:
     single left join instead of an OR inside the join condition, which would
     plan as a nested loop.
     """
-    roots = extension_roots(orders)
+    roots = extension_roots(orders) if roots is None else roots
     keyed = orders.withColumn("_chain_key", F.coalesce("leng_order_no", "order_no"))
     joined = keyed.join(roots, keyed["_chain_key"] == roots["root_order_no"], "left")
     return (joined
@@ -94,34 +107,34 @@ def mark_chains(orders: DataFrame) -> DataFrame:
             .drop("_chain_key", "root_order_no"))
 
 
-def extension_chain_members(orders: DataFrame) -> DataFrame:
+def extension_chain_members(orders: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Every row of an extension chain with its role: ``root``, ``middle`` or ``final``."""
-    marked = mark_chains(orders).filter(F.col("chain_root").isNotNull())
+    marked = mark_chains(orders, roots).filter(F.col("chain_root").isNotNull())
     role = (F.when(F.col("is_root"), F.lit("root"))
             .when(is_final_link(), F.lit("final"))
             .otherwise(F.lit("middle")))
     return marked.select("order_no", "user_id", F.col("chain_root").alias("root_order_no"), role.alias("role"))
 
 
-def collapse_extensions(orders: DataFrame) -> DataFrame:
+def collapse_extensions(orders: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Replace each extended loan chain by its final link; all other orders stay.
 
     Extensions naming a root that is not in the table are ordinary orders. A
     chain whose final link is missing leaves no row.
     """
-    marked = mark_chains(orders)
+    marked = mark_chains(orders, roots)
     keep = F.col("chain_root").isNull() | is_final_link()
     return marked.filter(keep).select(*orders.columns)
 
 
-def collapse_extensions_as_coded(orders: DataFrame) -> DataFrame:
+def collapse_extensions_as_coded(orders: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """The original script's collapse: roots dropped, final links counted twice.
 
     Each final link of a present root is emitted with ``copy`` 1 and 2; every
     other non-root row once with ``copy`` 1. Expressed as an explode, so no
     second scan or union is needed.
     """
-    marked = mark_chains(orders).filter(~F.col("is_root"))
+    marked = mark_chains(orders, roots).filter(~F.col("is_root"))
     copies = F.when(F.col("chain_root").isNotNull() & is_final_link(), F.array(F.lit(1), F.lit(2))) \
         .otherwise(F.array(F.lit(1)))
     return marked.select(*orders.columns, F.explode(copies).alias("copy"))

@@ -31,8 +31,12 @@ def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_orders(spark, tables_dir).transform(L.unique_orders)
 
 
+def chain_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.roots_of_raw(raw_orders(spark, tables_dir))
+
+
 def collapsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_orders(spark, tables_dir).transform(L.collapse_extensions)
+    return L.collapse_extensions(clean_orders(spark, tables_dir), chain_roots(spark, tables_dir))
 
 
 def labelled_orders(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -40,7 +44,7 @@ def labelled_orders(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 
 def labelled_orders_as_coded(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return (clean_orders(spark, tables_dir).transform(L.collapse_extensions_as_coded)
+    return (L.collapse_extensions_as_coded(clean_orders(spark, tables_dir), chain_roots(spark, tables_dir))
             .transform(L.label_orders, as_of))
 
 
@@ -61,7 +65,7 @@ def order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extension_chain_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order of an extension chain with its role and the chain's root."""
-    return clean_orders(spark, tables_dir).transform(L.extension_chain_members)
+    return L.extension_chain_members(clean_orders(spark, tables_dir), chain_roots(spark, tables_dir))
 
 
 def collapse_extensions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def collapse_extensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collapse_extensions_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original script's collapse: roots dropped, final links appended a second time."""
-    return clean_orders(spark, tables_dir).transform(L.collapse_extensions_as_coded)
+    return L.collapse_extensions_as_coded(clean_orders(spark, tables_dir), chain_roots(spark, tables_dir))
 
 
 def overdue_days(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
