@@ -114,6 +114,17 @@ def category_combinations(listings: DataFrame, stage: str) -> DataFrame:
                     F.array_join(F.transform("_c", lambda x: x["category"]), ",").alias("cross_category")))
 
 
+def sorted_report(df: DataFrame, keys: Sequence[str | tuple[str, bool]]) -> DataFrame:
+    """Order a report by keys (``(name, True)`` for descending), nulls last.
+
+    A range-partitioned sort: no single task holds the report."""
+    order = []
+    for key in keys:
+        name, desc = (key, False) if isinstance(key, str) else key
+        order.append(F.col(name).desc_nulls_last() if desc else F.col(name).asc_nulls_last())
+    return df.orderBy(*order)
+
+
 def combination_counts(combinations: DataFrame) -> DataFrame:
     return combinations.groupBy("stage", "cross_category").agg(F.count(F.lit(1)).alias("apps"))
 

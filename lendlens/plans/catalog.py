@@ -69,11 +69,12 @@ def union_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multi_listed_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.multi_listed(listings(spark, tables_dir)).select("listing_seq", "app_id", "category", "crawl")
+    report = C.multi_listed(listings(spark, tables_dir)).select("listing_seq", "app_id", "category", "crawl")
+    return C.sorted_report(report, ["app_id", "listing_seq"])
 
 
 def listings_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.listings_per_app(listings(spark, tables_dir))
+    return C.sorted_report(C.listings_per_app(listings(spark, tables_dir)), [("listings", True), "app_id"])
 
 
 def category_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def category_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_combination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.combination_counts(category_combinations(spark, tables_dir))
+    counts = C.combination_counts(category_combinations(spark, tables_dir))
+    return C.sorted_report(counts, ["stage", ("apps", True), "cross_category"])
 
 
 def catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,11 +93,14 @@ def dimension_rows(spark, sf001):
     return PI.apps(spark, sf001).select("app_id", "category", "first_seq").collect()
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", ["levenshtein", "ratio"])
-def test_best_match_equals_brute_force(spark, sf001, dimension_rows, name):
+def test_best_match_equals_brute_force(spark, request, folder, name):
+    tables = request.getfixturevalue(folder)
+    rows = PI.apps(spark, tables).select("app_id", "category", "first_seq").collect()
     job = P.levenshtein_best_match if name == "levenshtein" else P.ratio_best_match
-    got = _as_dict(job(spark, sf001), name == "levenshtein")
-    want = _brute(dimension_rows, name)
+    got = _as_dict(job(spark, tables), name == "levenshtein")
+    want = _brute(rows, name)
     if name == "levenshtein":
         want = {k: (v[0], round(v[1], 9)) for k, v in want.items()}
     assert got == want
