@@ -45,3 +45,24 @@ def whole_years(start: Column, as_of: str | dt.date) -> Column:
     """Whole years from ``start`` to ``as_of``: days over the mean year, rounded down."""
     day = F.lit(dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of)
     return F.floor(F.datediff(day, start) / F.lit(DAYS_PER_YEAR)).cast("int")
+
+
+def parse_date_columns(df, like: str, patterns: tuple[str, ...] = DATE_TEXT_PATTERNS, strict: bool = True):
+    """Parse every string column whose name contains ``like`` into a date.
+
+    With ``strict``, a non-empty text that fits no pattern raises an error
+    instead of silently becoming null; empty and null texts are null.
+    """
+    from pyspark.sql import types as T
+
+    cols = {}
+    for field in df.schema.fields:
+        if like in field.name and isinstance(field.dataType, T.StringType):
+            text = F.col(f"`{field.name}`")
+            parsed = parse_date_text(text, patterns)
+            if strict:
+                bad = parsed.isNull() & (strip_whitespace(text) != "")
+                parsed = F.when(bad, F.raise_error(F.concat(F.lit(f"unreadable date in {field.name}: "), text))
+                                ).otherwise(parsed).cast("date")
+            cols[field.name] = parsed
+    return df.withColumns(cols)

@@ -86,3 +86,14 @@ def ingest_store_listings(listings: DataFrame) -> DataFrame:
         whole_number(F.col("reviews")).alias("reviews"),
         F.col("genreId").alias("category"),
     )
+
+
+def read_store_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The second crawl from a CSV or Parquet file, in the listing schema."""
+    from lendlens.sources.tables import STORE_LISTINGS
+
+    reader = spark.read.schema(STORE_LISTINGS)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+            .option("ignoreTrailingWhiteSpace", "false")
+    return ingest_store_listings(reader.format(fmt).load(path))

@@ -50,3 +50,25 @@ def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType,
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .csv(folder))
     return _map_null_tokens(df, null_tokens)
+
+
+# Headers of the order export as written by the lending system: the three date columns are named
+# in Chinese (creation date, due date, repayment date).
+ORDER_EXPORT_RENAMES = {"生成日期": "created_date", "到期日期": "due_date", "還款日期": "repaid_date"}
+ORDER_EXPORT_DATE_MARK = "日期"
+
+
+def read_order_export(spark: SparkSession, path: str) -> DataFrame:
+    """The raw order export (CSV) in the declared order schema.
+
+    Every column is read as text first; the date columns (their headers contain
+    ``日期``, "date") are parsed strictly, so an unreadable date fails the job.
+    """
+    from lendlens.functions.dates import parse_date_columns
+    from lendlens.sources.tables import LOAN_ORDERS
+
+    header = spark.read.option("header", "true").csv(path).columns
+    text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    raw = csv_scan(spark, path, text)
+    parsed = parse_date_columns(raw, ORDER_EXPORT_DATE_MARK).withColumnsRenamed(ORDER_EXPORT_RENAMES)
+    return parsed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOAN_ORDERS.fields])

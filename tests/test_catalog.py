@@ -89,3 +89,16 @@ def test_catalog_name_normalisation(spark):
     assert got == ["WI", "OTHER", "", None, "CASHGO"]
     got = [r[0] for r in df.select(normalize_install_name(F.col("t"))).collect()]
     assert got == ["WI-FITOOL", "OTHER:LOANS", "-X", None, "CASHGO"]
+
+
+def test_crawl_folder_reads_file_names_and_skips_other_files(spark, tmp_path):
+    folder = tmp_path / "dumps"
+    folder.mkdir()
+    (folder / "GAME_ CASINO.txt").write_text(DUMP)
+    (folder / "A+B.txt").write_text("title : X\nappId : x.y\n")
+    (folder / "desktop.ini").write_text("[x]\n")
+    files = S.read_crawl_folder(spark, str(folder))
+    assert sorted(r.file_name for r in files.collect()) == ["A+B.txt", "GAME_ CASINO.txt", "desktop.ini"]
+    rows = S.parse_crawl_dumps(files).orderBy("category", "position").collect()
+    assert [(r.category, r.position, r.app_id) for r in rows] == [
+        ("A+B", 1, "x.y"), ("GAME_CASINO", 1, "com.lucky.spin"), ("GAME_CASINO", 2, "com.card.night")]

@@ -61,3 +61,37 @@ def test_stage_table_reloads_unchanged(spark, sf0001):
     back = stage_table(spark, df, "certifications_copy")
     assert back.schema.simpleString() == df.schema.simpleString()
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+# Made-up order export in the lending system's layout, with Chinese date headers.
+ORDER_EXPORT = """user_id,order_no,leng_order_no,is_passive_leng,is_leng,status,device_money,生成日期,到期日期,還款日期,row_seq
+1,A1,,1,0,10,5000,2023-01-01,2023-01-08,2023/1/8,1
+1,A2,A1,0,1,12,5000,2023-01-08,2023-01-15,,2
+"""
+
+
+def test_order_export_reads_into_order_schema(spark, tmp_path):
+    from lendlens.sources.tables import LOAN_ORDERS
+    path = tmp_path / "orders.csv"
+    path.write_text(ORDER_EXPORT)
+    df = FS.read_order_export(spark, str(path))
+    assert df.schema.simpleString() == LOAN_ORDERS.simpleString()
+    rows = df.orderBy("row_seq").collect()
+    assert str(rows[0].repaid_date) == "2023-01-08" and rows[1].repaid_date is None
+    assert rows[1].leng_order_no == "A1" and rows[0].leng_order_no is None
+
+
+def test_order_export_rejects_unreadable_dates(spark, tmp_path):
+    path = tmp_path / "orders.csv"
+    path.write_text(ORDER_EXPORT.replace("2023-01-15", "15th Jan"))
+    with pytest.raises(Exception):
+        FS.read_order_export(spark, str(path)).collect()
+
+
+def test_store_listings_from_csv(spark, sf0001, tmp_path):
+    from lendlens.sources.crawl import ingest_store_listings, read_store_listings
+    raw = read_table(spark, sf0001, "store_listings")
+    path = write_table(raw, str(tmp_path / "store.csv"), fmt="csv")
+    back = read_store_listings(spark, path, fmt="csv")
+    want = ingest_store_listings(raw)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
