@@ -267,10 +267,14 @@ def threshold_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure,
     return _scored(candidate_pairs(probes, candidates, measure, max_len), candidates, measure)
 
 
+def _best_key() -> Column:
+    """Ordering of a probe's pairs: highest score first, ties to the smallest ``first_seq``."""
+    return F.struct((-F.col("similarity")).alias("neg"), "c_seq", "c_id", "similarity")
+
+
 def _best(scored: DataFrame) -> DataFrame:
     """Per probe: highest score, ties to the candidate with the smallest ``first_seq``."""
-    key = F.struct((-F.col("similarity")).alias("neg"), "c_seq", "c_id", "similarity")
-    return (scored.groupBy("p_id").agg(F.min(key).alias("_b"))
+    return (scored.groupBy("p_id").agg(F.min(_best_key()).alias("_b"))
             .select("p_id", F.col("_b.c_id").alias("c_id"), F.col("_b.similarity").alias("similarity")))
 
 
@@ -290,10 +294,6 @@ def accepted_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
 
 # ---------------------------------------------------------------- stage 2: residual search
 
-def _best_key() -> Column:
-    return F.struct((-F.col("similarity")).alias("neg"), "c_seq", "c_id", "similarity")
-
-
 def best_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
     """The best candidate of every probe ('' and 0 when nothing scores above 0)."""
     spark = dimension.sparkSession
