@@ -60,3 +60,29 @@ def test_name_nulls_never_rise(spark, sf001):
     assert len({rows[s][0] for s in order}) == 1
     nulls = [rows[s][1] for s in order]
     assert nulls == sorted(nulls, reverse=True)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fused_cleaning_equals_stepwise_repair(spark, request, folder):
+    """One per-app table and one join give the same names as fill, peer fill and canonical naming in sequence."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    tables = request.getfixturevalue(folder)
+    installs = P.deduped(spark, tables)
+    per_app = P.catalog_per_app(spark, tables)
+    peer = I.fill_name_from_peers(I.fill_name_from_catalog(installs, per_app))
+    filled = F.col("source").isin("catalog", "peer")
+    first = F.first("name").over(Window.partitionBy("app_id").orderBy(
+        F.col("name").isNull(), filled, "row_seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    stepwise = peer.select("row_seq", "user_id", "app_id", first.alias("name"))
+    fused = I.clean_installs(installs, I.app_table(installs, per_app)).select("row_seq", "user_id", "app_id", "name")
+    assert sorted(map(tuple, stepwise.collect()), key=repr) == sorted(map(tuple, fused.collect()), key=repr)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_cleaning_does_not_depend_on_partitioning(spark, sf001, partitions):
+    from lendlens.sources.tables import read_table
+    log = read_table(spark, sf001, "app_installs").repartition(partitions)
+    installs = I.dedupe_installs(log)
+    got = I.clean_installs(installs, I.app_table(installs, P.catalog_per_app(spark, sf001)))
+    assert assert_same(got, sf001, P.CLEAN_INSTALLS_SQL) > 0
