@@ -34,6 +34,7 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
 
 
 def test_birthday_text_rules(spark):
+    # Made-up birthday texts, including deliberately unreadable ones.
     texts = ["2000-03-01", " 1999/1/5 ", "2001-02-30", "0000-00-00", "", None, "19xx-01-01",
              "2000-1-05", "2000/12/31", "\t1990-07-07\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

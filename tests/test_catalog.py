@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
     assert assert_same(job(spark, tables), tables, sql) > 0
 
 
+# A made-up crawl dump: one record lacks its score line, one id has a stray space.
 DUMP = (
     "title : Lucky Spin: Slots\n"
     "appId : com.lucky. spin\n"
@@ -59,6 +60,7 @@ def test_dump_record_missing_field_stays_null(spark):
 
 
 def test_dump_preamble_and_repeated_field(spark):
+    # Made-up dump text with a preamble line, a repeated field and a non-numeric score.
     text = "note : x\ntitle : A\nappId : a.one\nappId : a.two\nscore : n/a\ntitle : B\n"
     rows = S.parse_crawl_dumps(spark.createDataFrame([("X.TXT", text)], "file_name string, content string")) \
         .orderBy("position").collect()

@@ -52,7 +52,8 @@ def test_bit_parallel_lcs_equals_dynamic_program(a, b):
     assert lcs(a, b) == dp_lcs(a, b)
 
 
-CASES = [  # (a, b, edit similarity x 100, ratio)
+# Made-up id pairs with hand-computed scores: (a, b, edit similarity x 100, ratio).
+CASES = [
     ("com.cash.go", "com.cash.pro", 83.333333, 87),
     ("abcd", "abce", 75.0, 75),
     ("kitten", "sitting", 57.142857, 62),
@@ -208,3 +209,20 @@ def test_top_matches_and_propagation(spark, sf001, dimension_rows):
             assert r.category == cats[accepted[r.app_id][0]]
         else:
             assert not r.category_inferred and r.matched_app_id is None and r.category == cats[r.app_id]
+
+
+ids = st.text(alphabet="ab.1中", min_size=0, max_size=12)
+
+
+@given(st.lists(ids, min_size=1, max_size=12, unique=True), st.lists(ids, min_size=1, max_size=12, unique=True))
+@settings(max_examples=8, deadline=None)
+def test_blocking_is_exact_on_random_ids(spark, cands, probes):
+    probes = [p for p in probes if p not in cands] or ["zz"]
+    rows = [(c, "X", i) for i, c in enumerate(cands)] + [(p, None, 100 + i) for i, p in enumerate(probes)]
+    dim = spark.createDataFrame(rows, "app_id string, category string, first_seq long")
+    pr, ca = M._side(dim, True), M._side(dim, False)
+    for measure, score, ok in ((M.levenshtein_measure(), lev_score, lambda s: round(s * 100, 6) >= 75),
+                               (M.ratio_measure(), ratio_score, lambda s: s >= 76)):
+        got = {(r.p_id, r.c_id) for r in M.candidate_pairs(pr, ca, measure, 12).collect()}
+        want = {(p, c) for p in probes for c in cands if ok(score(p, c))}
+        assert want <= got, (measure.name, sorted(want - got)[:3])
