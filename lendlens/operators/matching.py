@@ -31,8 +31,8 @@ No step forms all probe-candidate pairs. The work is two exact stages:
    candidates of compatible length, and it is the one part whose cost is not
    bounded by the threshold.
 
-Bound tables are computed per id length in Python: they have one row per
-length up to the longest id, and are broadcast.
+Bound tables are computed in Python, one row per distinct id length present,
+and are broadcast.
 """
 
 from __future__ import annotations
@@ -183,27 +183,25 @@ def _side(dimension: DataFrame, probe: bool) -> DataFrame:
 
 # ---------------------------------------------------------------- stage 1: threshold join
 
-def bound_table(spark: SparkSession, measure: Measure, max_len: int) -> DataFrame:
-    """Per id length: compatible partner lengths and the prefix sizes of both token kinds."""
-    rows = []
-    emits_bigrams = {}
-    ranges = {}
-    for length in range(max_len + 1):
-        partners = [o for o in range(max_len + 1) if measure.compatible(length, o)]
-        ranges[length] = partners
-        t2 = min((measure.bigram_bound(length, o) for o in partners), default=0)
-        emits_bigrams[length] = length >= 2 and t2 >= 1
-        rows.append([length, min(partners, default=0), max(partners, default=-1), t2,
-                     min((measure.char_bound(length, o) for o in partners), default=0)])
+def bound_table(spark: SparkSession, measure: Measure, lengths: list[int]) -> DataFrame:
+    """Per id length present: compatible partner lengths and the prefix sizes of both token kinds.
+
+    Bounds are minimised over the partner lengths that actually occur, which is
+    all the prefix-filter lemma needs, so the table has one row per distinct
+    length (not per possible length) and its bounds are as tight as the data allows.
+    """
+    present = sorted(set(lengths))
+    partners = {l: [o for o in present if measure.compatible(l, o)] for l in present}
+    t2 = {l: min((measure.bigram_bound(l, o) for o in partners[l]), default=0) for l in present}
+    t1 = {l: min((measure.char_bound(l, o) for o in partners[l]), default=0) for l in present}
+    bigrams = {l: l >= 2 and t2[l] >= 1 for l in present}
     out = []
-    for length, lo, hi, t2, t1 in rows:
-        need_chars = length >= 1 and (not emits_bigrams[length]
-                                      or any(not emits_bigrams[o] for o in ranges[length]))
-        p2 = (length - 1) - t2 + 1 if emits_bigrams[length] else 0
-        p1 = length - t1 + 1 if need_chars and t1 >= 1 else 0
-        out.append((length, lo, hi, int(p2), int(p1)))
-    schema = "len int, lo int, hi int, prefix2 int, prefix1 int"
-    return spark.createDataFrame(out, schema)
+    for l in present:
+        need_chars = l >= 1 and (not bigrams[l] or any(not bigrams[o] for o in partners[l]))
+        p2 = (l - 1) - t2[l] + 1 if bigrams[l] else 0
+        p1 = l - t1[l] + 1 if need_chars and t1[l] >= 1 else 0
+        out.append((l, min(partners[l], default=0), max(partners[l], default=-1), int(p2), int(p1)))
+    return spark.createDataFrame(out, "len int, lo int, hi int, prefix2 int, prefix1 int")
 
 
 def _numbered(tokens: Column, kind: str) -> Column:
@@ -236,13 +234,13 @@ def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
             .filter(F.col("_r") <= limit).select("app_id", "len", "token"))
 
 
-def candidate_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, max_len: int) -> DataFrame:
+def candidate_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, lengths: list[int]) -> DataFrame:
     """Distinct (probe, candidate) pairs that share a prefix token and pass the length filter.
 
     Contains every pair whose score reaches the measure's threshold (and others).
     """
     spark = probes.sparkSession
-    bounds = bound_table(spark, measure, max_len)
+    bounds = bound_table(spark, measure, lengths)
     p_tok = _tokens(probes, bounds)
     c_tok = _tokens(candidates, bounds)
     freq = (p_tok.select("token").unionByName(c_tok.select("token"))
@@ -262,9 +260,9 @@ def _scored(pairs: DataFrame, candidates: DataFrame, measure: Measure) -> DataFr
             .withColumn("similarity", measure.score(F.col("p_id"), F.col("c_id"))))
 
 
-def threshold_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, max_len: int) -> DataFrame:
+def threshold_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, lengths: list[int]) -> DataFrame:
     """Scored candidate pairs: every pair whose score reaches the threshold is among them."""
-    return _scored(candidate_pairs(probes, candidates, measure, max_len), candidates, measure)
+    return _scored(candidate_pairs(probes, candidates, measure, lengths), candidates, measure)
 
 
 def _best_key() -> Column:
@@ -278,15 +276,18 @@ def _best(scored: DataFrame) -> DataFrame:
             .select("p_id", F.col("_b.c_id").alias("c_id"), F.col("_b.similarity").alias("similarity")))
 
 
-def _max_len(probes: DataFrame, candidates: DataFrame) -> int:
-    both = probes.select("len").unionByName(candidates.select("len"))
-    return int(both.agg(F.max("len")).collect()[0][0] or 0)
+def id_lengths(*sides: DataFrame) -> list[int]:
+    """The distinct id lengths of the given sides: a short list, bounded by the longest id."""
+    both = sides[0].select("len")
+    for side in sides[1:]:
+        both = both.unionByName(side.select("len"))
+    return sorted(r[0] for r in both.distinct().collect()) or [0]
 
 
 def accepted_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
     """Each probe with a candidate at or above the threshold, and its best candidate."""
     probes, candidates = _side(dimension, True), _side(dimension, False)
-    scored = threshold_pairs(probes, candidates, measure, _max_len(probes, candidates))
+    scored = threshold_pairs(probes, candidates, measure, id_lengths(probes, candidates))
     best = _best(scored.filter(measure.accepted(F.col("similarity"))))
     return best.select(F.col("p_id").alias("app_id"), F.col("c_id").alias("matched_app_id"),
                        F.col("similarity").cast(measure.output_type()).alias("similarity"))
@@ -298,8 +299,9 @@ def best_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
     """The best candidate of every probe ('' and 0 when nothing scores above 0)."""
     spark = dimension.sparkSession
     probes, candidates = _side(dimension, True), _side(dimension, False)
-    max_len = _max_len(probes, candidates)
-    scored = threshold_pairs(probes, candidates, measure, max_len)
+    lengths = id_lengths(probes, candidates)
+    max_len = max(lengths)
+    scored = threshold_pairs(probes, candidates, measure, lengths)
     # One aggregate gives each probe's best accepted pair and a lower bound of its best score.
     per_probe = scored.groupBy("p_id").agg(
         F.min(F.when(measure.accepted(F.col("similarity")), _best_key())).alias("_b"),
@@ -312,8 +314,10 @@ def best_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
                 .join(accepted.select("p_id"), "p_id", "left_anti")
                 .join(per_probe.select("p_id", "floor_score"), "p_id", "left"))
     lo, hi = measure.length_range(F.col("len"), F.col("floor_score"), max_len)
-    lengths = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-    wanted = residual.select("p_id", "floor_score", F.explode(lengths).alias("c_len"))
+    # The candidate lengths that occur, as a literal array (one entry per distinct length).
+    present = F.array(*[F.lit(n) for n in id_lengths(candidates)])
+    in_range = F.filter(present, lambda n: (n >= lo) & (n <= hi))
+    wanted = residual.select("p_id", "floor_score", F.explode(in_range).alias("c_len"))
     cands = candidates.select(F.col("app_id").alias("c_id"), F.col("len").alias("c_len"))
     pairs = wanted.join(cands, "c_len").select("p_id", "c_id")
     residual_best = _best(_scored(pairs, candidates, measure))

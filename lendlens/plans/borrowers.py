@@ -54,8 +54,12 @@ def missing_rank_ids(spark: SparkSession, tables_dir: str, out_path: str | None
 
 
 def export_id_text(spark: SparkSession, ids: DataFrame, out_path: str) -> str:
-    """Write the ids as comma-joined ascending text lines for a database look-up."""
-    write_table(B.id_lines(ids).coalesce(1), out_path, fmt="text")
+    """Write the ids as comma-joined ascending text lines for a database look-up.
+
+    The lines are written by the tasks that build them (one part file each), so
+    no single task writes the whole list.
+    """
+    write_table(B.id_lines(ids), out_path, fmt="text")
     return out_path
 
 

@@ -157,7 +157,7 @@ def test_threshold_join_misses_no_pair(spark, seed):
     for measure, score, ok in ((M.levenshtein_measure(), lev_score, lambda s: round(s * 100, 6) >= 75),
                                (M.ratio_measure(), ratio_score, lambda s: s >= 76)):
         pr, ca = M._side(dim, True), M._side(dim, False)
-        got = {(r.p_id, r.c_id) for r in M.candidate_pairs(pr, ca, measure, 20).collect()}
+        got = {(r.p_id, r.c_id) for r in M.candidate_pairs(pr, ca, measure, M.id_lengths(pr, ca)).collect()}
         want = {(p, c) for p in probes for c in cands if ok(score(p, c))}
         assert want <= got, (measure.name, sorted(want - got)[:5])
         best = {r.app_id: (r.matched_app_id, r.similarity) for r in M.best_matches(dim, measure).collect()}
@@ -223,6 +223,6 @@ def test_blocking_is_exact_on_random_ids(spark, cands, probes):
     pr, ca = M._side(dim, True), M._side(dim, False)
     for measure, score, ok in ((M.levenshtein_measure(), lev_score, lambda s: round(s * 100, 6) >= 75),
                                (M.ratio_measure(), ratio_score, lambda s: s >= 76)):
-        got = {(r.p_id, r.c_id) for r in M.candidate_pairs(pr, ca, measure, 12).collect()}
+        got = {(r.p_id, r.c_id) for r in M.candidate_pairs(pr, ca, measure, M.id_lengths(pr, ca)).collect()}
         want = {(p, c) for p in probes for c in cands if ok(score(p, c))}
         assert want <= got, (measure.name, sorted(want - got)[:3])
