@@ -31,6 +31,14 @@ No step forms all probe-candidate pairs. The work is two exact stages:
    candidates of compatible length, and it is the one part whose cost is not
    bounded by the threshold.
 
+A floor score (``min_score``, on the 0-100 scale of both measures) raises the
+lower bound of the residual search to at least the floor, which narrows its
+length ranges, and skips it when the floor is not below the threshold. Each
+probe whose best score reaches the floor still gets its exact best candidate;
+the others get ``''`` and 0. (A second prefix-filter join at a low floor was
+tried instead: below about 60 its bounds fall to single characters, which
+nearly every id shares, and it produced more pairs than the length join.)
+
 Bound tables are computed in Python, one row per distinct id length present,
 and are broadcast.
 """
@@ -88,6 +96,10 @@ class Measure:
     def output_type(self) -> T.DataType:
         raise NotImplementedError
 
+    def floor_value(self, min_score: float) -> float:
+        """A 0-100 floor on this measure's own scale, rounded down so no pair at the floor is lost."""
+        raise NotImplementedError
+
 
 class EditSimilarity(Measure):
     def _max_edits(self, longest: int) -> int:
@@ -121,6 +133,9 @@ class EditSimilarity(Measure):
     def output_type(self):
         return T.DoubleType()
 
+    def floor_value(self, min_score):
+        return min_score / 100 - 1e-8
+
 
 class SubsequenceRatio(Measure):
     def _min_lcs(self, total: int) -> int:
@@ -146,7 +161,8 @@ class SubsequenceRatio(Measure):
         return ratio_from_lcs(lcs_length(a, b), F.length(a), F.length(b))
 
     def accepted(self, score):
-        return score >= F.lit(int(self.threshold))
+        # Scores are whole numbers, so ``score >= t`` is ``score >= ceil(t)``.
+        return score >= F.lit(math.ceil(self.threshold))
 
     def length_range(self, length, floor_score, max_len):
         # bround(200 * min / total) >= s needs 200 * min / total >= s - 0.5; one length of margin.
@@ -158,6 +174,9 @@ class SubsequenceRatio(Measure):
     def output_type(self):
         return T.IntegerType()
 
+    def floor_value(self, min_score):
+        return float(min_score)
+
 
 def levenshtein_measure(threshold: float = LEVENSHTEIN_THRESHOLD) -> Measure:
     return EditSimilarity("levenshtein", threshold)
@@ -295,8 +314,20 @@ def accepted_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
 
 # ---------------------------------------------------------------- stage 2: residual search
 
-def best_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
-    """The best candidate of every probe ('' and 0 when nothing scores above 0)."""
+def with_threshold(measure: Measure, threshold: float) -> Measure:
+    """The same measure with another acceptance threshold (and so other pair bounds)."""
+    return type(measure)(measure.name, threshold)
+
+
+def best_matches(dimension: DataFrame, measure: Measure, min_score: float | None = None) -> DataFrame:
+    """The best candidate of every probe ('' and 0 when nothing scores above 0).
+
+    With ``min_score`` (0-100 scale), a probe whose best score is below it gets
+    '' and 0 as well; the residual search then only visits candidate lengths
+    that can reach the floor, and is skipped when the floor is not below the
+    acceptance threshold.
+    """
+    floored = min_score is not None and min_score > 0
     spark = dimension.sparkSession
     probes, candidates = _side(dimension, True), _side(dimension, False)
     lengths = id_lengths(probes, candidates)
@@ -310,10 +341,17 @@ def best_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
     accepted = (per_probe.filter(F.col("_b").isNotNull())
                 .select("p_id", F.col("_b.c_id").alias("c_id"), F.col("_b.similarity").alias("similarity")))
 
+    keep = with_threshold(measure, min_score).accepted(F.col("similarity")) if floored else F.lit(True)
+    if floored and min_score >= measure.threshold:
+        return _every_probe(probes, accepted, measure, keep)
+
     residual = (probes.withColumnRenamed("app_id", "p_id")
                 .join(accepted.select("p_id"), "p_id", "left_anti")
                 .join(per_probe.select("p_id", "floor_score"), "p_id", "left"))
-    lo, hi = measure.length_range(F.col("len"), F.col("floor_score"), max_len)
+    floor = F.col("floor_score")
+    if floored:
+        floor = F.greatest(F.coalesce(floor, F.lit(0)).cast("double"), F.lit(measure.floor_value(min_score)))
+    lo, hi = measure.length_range(F.col("len"), floor, max_len)
     # The candidate lengths that occur, as a literal array (one entry per distinct length).
     present = F.array(*[F.lit(n) for n in id_lengths(candidates)])
     in_range = F.filter(present, lambda n: (n >= lo) & (n <= hi))
@@ -322,9 +360,14 @@ def best_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
     pairs = wanted.join(cands, "c_len").select("p_id", "c_id")
     residual_best = _best(_scored(pairs, candidates, measure))
 
-    best = accepted.unionByName(residual_best)
+    return _every_probe(probes, accepted.unionByName(residual_best), measure, keep)
+
+
+def _every_probe(probes: DataFrame, best: DataFrame, measure: Measure, keep: Column) -> DataFrame:
+    """Every probe with its best (``p_id``, ``c_id``, ``similarity``) row, or '' and 0 where there is
+    none, the score is 0, or ``keep`` is false."""
     out = probes.select(F.col("app_id").alias("p_id")).join(best, "p_id", "left")
-    positive = F.coalesce(F.col("similarity"), F.lit(0)) > 0
+    positive = (F.coalesce(F.col("similarity"), F.lit(0)) > 0) & F.coalesce(keep, F.lit(False))
     return out.select(
         F.col("p_id").alias("app_id"),
         F.when(positive, F.col("c_id")).otherwise(F.lit("")).alias("matched_app_id"),

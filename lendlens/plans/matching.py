@@ -32,15 +32,24 @@ def match_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.match_sides(I.app_dimension(PI.apps(spark, tables_dir)))
 
 
-def levenshtein_best_match(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Nearest candidate of every probe by edit-distance similarity; published as the match table."""
-    best = M.best_matches(dimension(spark, tables_dir), M.levenshtein_measure())
+def levenshtein_best_match(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                           min_score: float | None = None) -> DataFrame:
+    """Nearest candidate of every probe by edit-distance similarity; published as the match table.
+
+    ``min_score`` (0-100) bounds the search by the blocking: probes whose best
+    score is below it get '' and 0.
+    """
+    best = M.best_matches(dimension(spark, tables_dir), M.levenshtein_measure(), min_score)
     return publish_table(spark, best, "levenshtein_best_match", out_path)
 
 
-def ratio_best_match(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Nearest candidate of every probe by subsequence ratio; published as the match table."""
-    best = M.best_matches(dimension(spark, tables_dir), M.ratio_measure())
+def ratio_best_match(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                     min_score: float | None = None) -> DataFrame:
+    """Nearest candidate of every probe by subsequence ratio; published as the match table.
+
+    ``min_score`` (0-100) bounds the search as for ``levenshtein_best_match``.
+    """
+    best = M.best_matches(dimension(spark, tables_dir), M.ratio_measure(), min_score)
     return publish_table(spark, best, "ratio_best_match", out_path)
 
 
@@ -104,3 +113,4 @@ SELECT app_id, CASE WHEN category IS NULL THEN 'probe' ELSE 'candidate' END AS s
 LEVENSHTEIN_BEST_MATCH_SQL = f"WITH {_DIM}\nSELECT * FROM lev_result"
 
 LEVENSHTEIN_ACCEPTED_SQL = f"WITH {_DIM}\nSELECT * FROM lev_result WHERE round(similarity * 100, 6) >= 75"
+

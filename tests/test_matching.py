@@ -107,6 +107,26 @@ def test_best_match_equals_brute_force(spark, request, folder, name):
     assert got == want
 
 
+FLOOR = 60
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name", ["levenshtein", "ratio"])
+def test_floor_match_equals_brute_force(spark, request, folder, name):
+    """Probes whose best score reaches the floor keep their exact best match; the rest get '' and 0."""
+    tables = request.getfixturevalue(folder)
+    rows = PI.apps(spark, tables).select("app_id", "category", "first_seq").collect()
+    job = P.levenshtein_best_match if name == "levenshtein" else P.ratio_best_match
+    got = _as_dict(job(spark, tables, min_score=FLOOR), name == "levenshtein")
+    want = {}
+    for k, (c, s) in _brute(rows, name).items():
+        pct = round(s * 100, 6) if name == "levenshtein" else s
+        keep = pct >= FLOOR
+        want[k] = (c if keep else "", (round(s, 9) if name == "levenshtein" else s) if keep else 0)
+    assert got == want
+    assert any(v[0] for v in want.values())
+
+
 @pytest.mark.parametrize("name", ["levenshtein", "ratio"])
 def test_accepted_equals_brute_force(spark, sf001, dimension_rows, name):
     job = P.levenshtein_accepted if name == "levenshtein" else P.ratio_accepted
@@ -167,6 +187,30 @@ def test_threshold_join_misses_no_pair(spark, seed):
             assert best[p][0] == winner and abs(best[p][1] - (top if top > 0 else 0)) < 1e-9
 
 
+@pytest.mark.parametrize("seed", [4, 5])
+@pytest.mark.parametrize("floor", [20, 55, 90])
+def test_floor_match_on_random_ids(spark, seed, floor):
+    """With a floor below, between or above the thresholds, the floored pick equals brute force."""
+    rng = random.Random(seed)
+    cands = list(dict.fromkeys("".join(rng.choice("abcde.") for _ in range(rng.randrange(0, 12)))
+                               for _ in range(30)))
+    probes = [p for p in dict.fromkeys(_mutate(rng, rng.choice(cands)) for _ in range(40)) if p not in cands]
+    probes = probes + [p for p in ("", "zz") if p not in cands and p not in probes]
+    rows = [(c, "X", i) for i, c in enumerate(cands)] + [(p, None, 1000 + i) for i, p in enumerate(probes)]
+    dim = spark.createDataFrame(rows, "app_id string, category string, first_seq long")
+    for measure, score, pct in ((M.levenshtein_measure(), lev_score, lambda s: round(s * 100, 6)),
+                                (M.ratio_measure(), ratio_score, lambda s: s)):
+        best = {r.app_id: (r.matched_app_id, r.similarity)
+                for r in M.best_matches(dim, measure, min_score=floor).collect()}
+        assert set(best) == set(probes)
+        for p in probes:
+            top = max((score(p, c) for c in cands), default=0)
+            keep = top > 0 and pct(top) >= floor
+            winner = next(c for c in cands if score(p, c) == top) if keep else ""
+            assert best[p][0] == winner, (measure.name, p)
+            assert abs(best[p][1] - (top if keep else 0)) < 1e-9
+
+
 def test_histogram_and_comparison(spark, sf001, dimension_rows):
     hist = P.similarity_histogram(spark, sf001).collect()
     assert len(hist) == 40
