@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.text import contains_any, normalize_install_name
@@ -125,6 +125,43 @@ def user_app_features(installs: DataFrame, flags: DataFrame) -> DataFrame:
         F.count_if(F.col("is_loan")).alias("loan_apps")))
 
 
+def installs_before(installs: DataFrame, first_orders: DataFrame) -> DataFrame:
+    """Installs created on a day before the user's first order; rows without a time are left out.
+
+    ``first_orders`` has one row per user, so a user with very many installs
+    only enlarges the install side, which adaptive execution splits.
+    """
+    firsts = first_orders.select("user_id", "first_order_date")
+    return (installs.join(firsts, "user_id", "inner")
+            .filter(F.to_date("create_time") < F.col("first_order_date")))
+
+
+def coverage_after_inference(apps: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Install rows and apps without a category before and after inference from accepted matches.
+
+    ``accepted`` holds one row per uncategorised app that took a matched app's
+    category; every other app keeps what it had.
+    """
+    inferred = accepted.select("app_id", F.lit(True).alias("_inferred"))
+    t = apps.select("app_id", "category", "install_rows").join(inferred, "app_id", "left")
+    before = F.col("category").isNull()
+    took = F.coalesce(F.col("_inferred"), F.lit(False))
+    after = before & ~took
+
+    def rows_if(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("install_rows")).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
+
+    return t.agg(
+        rows_if(F.lit(True)).alias("rows"),
+        rows_if(before).alias("uncategorised_rows_before"),
+        rows_if(after).alias("uncategorised_rows_after"),
+        rows_if(took).alias("inferred_rows"),
+        F.count(F.lit(1)).alias("apps"),
+        F.count_if(before).alias("uncategorised_apps_before"),
+        F.count_if(after).alias("uncategorised_apps_after"),
+        F.count_if(took).alias("inferred_apps"))
+
+
 def category_coverage(apps: DataFrame) -> DataFrame:
     """Install rows and apps without a category, from the per-app table's install counts."""
     rows = F.sum("install_rows")

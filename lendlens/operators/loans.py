@@ -290,6 +290,30 @@ def good_bad_orders(labelled: DataFrame) -> DataFrame:
     return _per_user(labelled, aggs, cols)
 
 
+def borrower_label(labelled: DataFrame) -> DataFrame:
+    """Per borrower: the worst lateness of their orders and the good/bad target.
+
+    ``label`` is ``severe`` when some order is more than 12 days late, ``bad``
+    when more than 6, else ``good`` (the classes of ``good_bad_orders``);
+    ``is_bad`` is 1 for bad and severe, 0 for good. A borrower none of whose
+    orders has a lateness (neither repaid nor open and overdue) gets nulls.
+    """
+    worst = F.col("worst_overdue_days")
+    label = F.when(worst > 12, F.lit("severe")).when(worst > 6, F.lit("bad")).when(worst.isNotNull(), F.lit("good"))
+    grouped = labelled.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("overdue_days").alias("orders_with_lateness"),
+        F.max("overdue_days").alias("worst_overdue_days"))
+    return grouped.select("user_id", "orders", "orders_with_lateness", "worst_overdue_days", label.alias("label"),
+                          F.when(worst.isNotNull(), (worst > 6).cast("int")).alias("is_bad"))
+
+
+def first_order_dates(orders: DataFrame) -> DataFrame:
+    """Each borrower's first order date, from one per-user aggregate."""
+    return (orders.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.min("created_date").alias("first_order_date")))
+
+
 def borrower_cohort(orders: DataFrame, first_before: str | dt.date, orders_before: str | dt.date) -> DataFrame:
     """Orders placed before ``orders_before`` by users whose first order precedes ``first_before``.
 

@@ -1,4 +1,11 @@
-"""The combined credit feature table: loan, risk and identity features with app-install features."""
+"""Borrower feature tables that combine loan orders with app installs.
+
+* ``borrower_credit_features``: the borrower profile (loan, risk and identity
+  features) with per-user app-install counts.
+* ``borrower_app_features_window``: the same app counts, but only over installs
+  made before the borrower's first order, so a model trained on them cannot
+  see behaviour that followed the loan.
+"""
 
 from __future__ import annotations
 
@@ -32,7 +39,41 @@ def borrower_credit_features(spark: SparkSession, tables_dir: str, as_of: str =
     return publish_table(spark, table, "borrower_credit_features", out_path)
 
 
+def borrower_app_features_window(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """One row per borrower: first order date and app counts over installs from before that day (0 without)."""
+    firsts = PL.collapsed_orders(spark, tables_dir).transform(L.first_order_dates)
+    installs = PI.deduped(spark, tables_dir)
+    apps = stage_table(spark, I.app_table(installs, PI.catalog_per_app(spark, tables_dir)), "apps")
+    counts = I.user_app_features(I.installs_before(installs, firsts), I.flag_risky_apps(I.app_dimension(apps)))
+    table = (firsts.join(counts, "user_id", "left")
+             .select("user_id", "first_order_date",
+                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in APP_COUNTS]))
+    return publish_table(spark, table, "borrower_app_features_window", out_path)
+
+
 BORROWER_CREDIT_FEATURES_SQL = f"""WITH profile AS ({PB.BORROWER_PROFILE_SQL}),
 app_features AS ({PI.USER_APP_FEATURES_SQL})
 SELECT p.*, {', '.join(f'coalesce(a.{c}, 0) AS {c}' for c in APP_COUNTS)}
 FROM profile p LEFT JOIN app_features a ON p.user_id = a.user_id"""
+
+BORROWER_APP_FEATURES_WINDOW_SQL = f"""WITH firsts AS (
+  WITH {PL.ORDERS_CTE}
+  SELECT user_id, min(created_date) AS first_order_date FROM collapsed
+  WHERE user_id IS NOT NULL GROUP BY user_id
+),
+inst AS (
+  WITH {PI.INSTALLS_CTE}
+  SELECT c.user_id, c.create_time, c.category, f.is_gambling, f.is_loan
+  FROM clean c LEFT JOIN flags f ON c.app_id = f.app_id
+),
+counts AS (
+  SELECT i.user_id, count(*) AS apps, count(i.category) AS categorised_apps,
+         count(*) FILTER (WHERE i.category = 'GAME') AS game_apps,
+         count(*) FILTER (WHERE i.is_gambling) AS casino_apps,
+         count(*) FILTER (WHERE i.is_loan) AS loan_apps
+  FROM inst i JOIN firsts f ON i.user_id = f.user_id
+  WHERE CAST(i.create_time AS DATE) < f.first_order_date
+  GROUP BY i.user_id
+)
+SELECT f.user_id, f.first_order_date, {', '.join(f'coalesce(c.{c}, 0) AS {c}' for c in APP_COUNTS)}
+FROM firsts f LEFT JOIN counts c ON f.user_id = c.user_id"""

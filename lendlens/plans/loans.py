@@ -120,6 +120,11 @@ def good_bad_orders(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
     return labelled_orders(spark, tables_dir, as_of).transform(L.good_bad_orders)
 
 
+def borrower_label(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The good/bad credit target per borrower, over the same labelled orders as the features."""
+    return labelled_orders(spark, tables_dir, as_of).transform(L.borrower_label)
+
+
 def borrower_cohort(spark: SparkSession, tables_dir: str, first_before: str = COHORT_FIRST_BEFORE,
                     orders_before: str = COHORT_ORDERS_BEFORE) -> DataFrame:
     return collapsed_orders(spark, tables_dir).transform(L.borrower_cohort, first_before, orders_before)
@@ -288,6 +293,14 @@ SELECT user_id,
        CAST(coalesce(sum(coalesce(device_money, 0)) FILTER (WHERE overdue_days > 12), 0) AS DECIMAL(28,2)) AS severe_amount
 FROM labelled WHERE user_id IS NOT NULL GROUP BY user_id"""
 
+BORROWER_LABEL_SQL = f"""WITH {LABELLED_CTE}
+SELECT user_id, count(*) AS orders, count(overdue_days) AS orders_with_lateness,
+       max(overdue_days) AS worst_overdue_days,
+       CASE WHEN max(overdue_days) > 12 THEN 'severe' WHEN max(overdue_days) > 6 THEN 'bad'
+            WHEN max(overdue_days) IS NOT NULL THEN 'good' END AS label,
+       CASE WHEN max(overdue_days) IS NOT NULL THEN CAST(max(overdue_days) > 6 AS INTEGER) END AS is_bad
+FROM labelled WHERE user_id IS NOT NULL GROUP BY user_id"""
+
 BORROWER_COHORT_SQL = f"""WITH {ORDERS_CTE},
 firsts AS (
   SELECT user_id, min(created_date) AS first_order_date FROM collapsed

@@ -86,6 +86,17 @@ def propagate_category(spark: SparkSession, tables_dir: str, out_path: str | Non
     return publish_table(spark, table, "app_category", out_path)
 
 
+def app_category_coverage_after_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Install rows and apps still without a category once accepted ratio matches lend theirs.
+
+    Measures what the matching adds over the exact catalog join: the same
+    coverage figures before and after ``propagate_category``.
+    """
+    apps = stage_table(spark, PI.apps(spark, tables_dir), "apps")
+    accepted = M.accepted_matches(I.app_dimension(apps), M.ratio_measure())
+    return I.coverage_after_inference(apps, accepted)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _DIM = f"""{PI.INSTALLS_CTE},

@@ -84,3 +84,24 @@ def test_credit_feature_table(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert assert_same(features.borrower_credit_features(spark, tables), tables,
                        features.BORROWER_CREDIT_FEATURES_SQL) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_app_features_before_first_order(spark, request, folder):
+    from lendlens.plans import features
+    tables = request.getfixturevalue(folder)
+    assert assert_same(features.borrower_app_features_window(spark, tables), tables,
+                       features.BORROWER_APP_FEATURES_WINDOW_SQL) > 0
+
+
+def test_app_window_keeps_only_earlier_days(spark):
+    """Made-up installs around a first order on 2023-03-10: the same day and later days are left out."""
+    from lendlens.operators import installs as I
+    installs = spark.createDataFrame(
+        [(1, "a", dt.datetime(2023, 3, 9, 23, 59)), (1, "b", dt.datetime(2023, 3, 10, 0, 0)),
+         (1, "c", dt.datetime(2023, 4, 1)), (1, "d", None), (2, "a", dt.datetime(2020, 1, 1)),
+         (None, "a", dt.datetime(2020, 1, 1))],
+        "user_id long, app_id string, create_time timestamp")
+    firsts = spark.createDataFrame([(1, dt.date(2023, 3, 10))], "user_id long, first_order_date date")
+    got = sorted((r.user_id, r.app_id) for r in I.installs_before(installs, firsts).collect())
+    assert got == [(1, "a")]

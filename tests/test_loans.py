@@ -22,6 +22,7 @@ CASES = [
     (P.borrower_features_as_coded, P.BORROWER_FEATURES_AS_CODED_SQL),
     (P.good_bad_orders, P.GOOD_BAD_ORDERS_SQL),
     (P.borrower_cohort, P.BORROWER_COHORT_SQL),
+    (P.borrower_label, P.BORROWER_LABEL_SQL),
 ]
 
 
@@ -92,3 +93,14 @@ def test_features_do_not_depend_on_partitioning(spark, sf001, partitions):
     orders = L.unique_orders(L.exclude_accounts(raw))
     got = L.borrower_features(L.label_orders(L.collapse_extensions(orders), P.AS_OF))
     assert assert_same(got, sf001, P.BORROWER_FEATURES_SQL) > 0
+
+
+def test_hand_worked_labels(spark):
+    """Made-up lateness rows: worst day count decides the class; no lateness gives nulls."""
+    from lendlens.operators import loans as L
+    rows = [(1, 3), (1, 7), (2, 13), (2, None), (3, None), (4, 6), (4, -2), (5, 12), (None, 40)]
+    df = spark.createDataFrame(rows, "user_id long, overdue_days int")
+    got = {r.user_id: (r.orders, r.orders_with_lateness, r.worst_overdue_days, r.label, r.is_bad)
+           for r in L.borrower_label(df).collect()}
+    assert got == {1: (2, 2, 7, "bad", 1), 2: (2, 1, 13, "severe", 1), 3: (1, 0, None, None, None),
+                   4: (2, 2, 6, "good", 0), 5: (1, 1, 12, "bad", 1)}

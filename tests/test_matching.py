@@ -270,3 +270,19 @@ def test_blocking_is_exact_on_random_ids(spark, cands, probes):
         got = {(r.p_id, r.c_id) for r in M.candidate_pairs(pr, ca, measure, M.id_lengths(pr, ca)).collect()}
         want = {(p, c) for p in probes for c in cands if ok(score(p, c))}
         assert want <= got, (measure.name, sorted(want - got)[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_coverage_after_inference_equals_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    apps = PI.apps(spark, tables).select("app_id", "category", "first_seq", "install_rows").collect()
+    accepted = {k for k, v in _brute(apps, "ratio").items() if v[1] >= 76}
+    before = [a for a in apps if a.category is None]
+    after = [a for a in before if a.app_id not in accepted]
+    took = [a for a in before if a.app_id in accepted]
+    want = (sum(a.install_rows for a in apps), sum(a.install_rows for a in before),
+            sum(a.install_rows for a in after), sum(a.install_rows for a in took),
+            len(apps), len(before), len(after), len(took))
+    got = tuple(P.app_category_coverage_after_inference(spark, tables).collect()[0])
+    assert got == want
+    assert folder == "odd" or 0 < want[-1] < want[5]

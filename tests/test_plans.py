@@ -13,7 +13,8 @@ JOBS = [
     installs.clean_installs, installs.user_app_features, installs.name_repair_audit,
     quality.null_profile, quality.key_uniqueness_audit, matching.levenshtein_accepted,
     matching.ratio_best_match, matching.similarity_histogram, matching.top_matches,
-    features.borrower_credit_features,
+    features.borrower_credit_features, features.borrower_app_features_window, loans.borrower_label,
+    matching.app_category_coverage_after_inference,
 ]
 
 
