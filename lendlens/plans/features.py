@@ -41,7 +41,7 @@ def borrower_credit_features(spark: SparkSession, tables_dir: str, as_of: str =
 
 def borrower_app_features_window(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """One row per borrower: first order date and app counts over installs from before that day (0 without)."""
-    firsts = PL.collapsed_orders(spark, tables_dir).transform(L.first_order_dates)
+    firsts = PL.collapsed_orders(spark, tables_dir, ("user_id", "created_date")).transform(L.first_order_dates)
     installs = PI.deduped(spark, tables_dir)
     apps = stage_table(spark, I.app_table(installs, PI.catalog_per_app(spark, tables_dir)), "apps")
     counts = I.user_app_features(I.installs_before(installs, firsts), I.flag_risky_apps(I.app_dimension(apps)))

@@ -35,8 +35,23 @@ def chain_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.roots_of_raw(raw_orders(spark, tables_dir))
 
 
-def collapsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.collapse_extensions(clean_orders(spark, tables_dir), chain_roots(spark, tables_dir))
+# What the chain collapse itself reads from an order row.
+COLLAPSE_COLUMNS = ("row_seq", "order_no", "leng_order_no", "is_passive_leng", "is_leng")
+
+
+def collapsed_orders(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Orders with extension chains collapsed to their final link.
+
+    ``columns`` narrows the rows to what the caller reads (plus what the
+    collapse needs) before the per-order de-duplication, so the scan and its
+    shuffle carry only those columns. ``row_seq`` is unique, so the narrow
+    de-duplication keeps the same rows as the full one.
+    """
+    raw = raw_orders(spark, tables_dir)
+    if columns is not None:
+        keep = {*COLLAPSE_COLUMNS, *columns}
+        raw = raw.select(*[c for c in raw.columns if c in keep])
+    return L.collapse_extensions(raw.transform(L.unique_orders), chain_roots(spark, tables_dir))
 
 
 def labelled_orders(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -127,7 +142,8 @@ def borrower_label(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 def borrower_cohort(spark: SparkSession, tables_dir: str, first_before: str = COHORT_FIRST_BEFORE,
                     orders_before: str = COHORT_ORDERS_BEFORE) -> DataFrame:
-    return collapsed_orders(spark, tables_dir).transform(L.borrower_cohort, first_before, orders_before)
+    narrow = collapsed_orders(spark, tables_dir, ("user_id", "created_date", "device_money", "status"))
+    return narrow.transform(L.borrower_cohort, first_before, orders_before)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

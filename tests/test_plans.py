@@ -42,3 +42,10 @@ def test_filters_reach_the_scan(spark, sf0001):
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,12)]" in text
     assert "ReadSchema: struct<order_no:string,status:int>" in text
+
+
+def test_narrow_collapse_reads_only_needed_order_columns(spark, sf0001):
+    from lendlens.operators import loans as L
+    df = loans.collapsed_orders(spark, sf0001, ("user_id", "created_date")).transform(L.first_order_dates)
+    schemas = [line for line in plan_text(df).splitlines() if "ReadSchema" in line or "FileScan" in line]
+    assert schemas and all("device_money" not in line and "repaid_date" not in line for line in schemas)
