@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -36,6 +37,48 @@ def build_session(app_name: str = "lendlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Input bytes per shuffle partition when partitions are sized from the input
+# volume. Shuffled rows are larger than their compressed Parquet form, so this
+# keeps a reducer's share of the widest shuffle well within executor memory.
+INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, per_partition: int = INPUT_BYTES_PER_PARTITION,
+                           minimum: int = 8) -> int:
+    """About one shuffle partition per ``per_partition`` bytes of input, at least ``minimum``.
+
+    The widest shuffles of the jobs (per-order and per-install de-duplication,
+    the per-user aggregates and the joins back) move at most the scanned
+    columns of one input table, so sizing from the input volume keeps every
+    reducer bounded as the data grows; adaptive execution merges the
+    partitions that turn out small.
+    """
+    return max(minimum, math.ceil(input_bytes / per_partition))
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files below ``paths``, from a file-system listing (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    return total
+
+
+def size_shuffles(spark: SparkSession, *paths: str, per_partition: int = INPUT_BYTES_PER_PARTITION) -> int:
+    """Set the session's shuffle partitions from the volume of the input folders; returns the count.
+
+    Also sets the advisory size that adaptive execution coalesces towards, so
+    small runs still end with few, full partitions.
+    """
+    n = shuffle_partitions_for(input_bytes(spark, *paths), per_partition)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(per_partition))
+    return n
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

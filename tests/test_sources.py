@@ -95,3 +95,21 @@ def test_store_listings_from_csv(spark, sf0001, tmp_path):
     back = read_store_listings(spark, path, fmt="csv")
     want = ingest_store_listings(raw)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_shuffle_partitions_follow_the_input_volume(spark, sf0001):
+    from lendlens.session import input_bytes, shuffle_partitions_for, size_shuffles
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // (128 * 2**20)
+    assert shuffle_partitions_for(10 * 2**30, per_partition=2**30, minimum=1) == 10
+    files = [os.path.join(dp, f) for dp, _, fs in os.walk(sf0001) for f in fs]
+    assert input_bytes(spark, sf0001) == sum(os.path.getsize(f) for f in files)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                             "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    try:
+        n = size_shuffles(spark, sf0001, per_partition=2**16)
+        assert n == shuffle_partitions_for(input_bytes(spark, sf0001), 2**16)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
