@@ -128,7 +128,7 @@ def collapse_extensions(orders: DataFrame, roots: DataFrame | None = None) -> Da
 
 
 def collapse_extensions_as_coded(orders: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """The original script's collapse: roots dropped, final links counted twice.
+    """The double-counting collapse: roots dropped, final links counted twice.
 
     Each final link of a present root is emitted with ``copy`` 1 and 2; every
     other non-root row once with ``copy`` 1. Expressed as an explode, so no

@@ -89,7 +89,7 @@ def collapse_extensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collapse_extensions_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original script's collapse: roots dropped, final links appended a second time."""
+    """The double-counting collapse: roots dropped, final links appended a second time."""
     return L.collapse_extensions_as_coded(clean_orders(spark, tables_dir), chain_roots(spark, tables_dir))
 
 
@@ -127,7 +127,7 @@ def borrower_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
 
 
 def borrower_features_as_coded(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Borrower features over the original collapse, where final links count twice."""
+    """Borrower features over the double-counting collapse, where final links count twice."""
     return labelled_orders_as_coded(spark, tables_dir, as_of).transform(L.borrower_features)
 
 
