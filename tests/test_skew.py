@@ -56,3 +56,42 @@ def test_hot_app_results_are_exact(spark, skewed_tables, job, sql):
     finally:
         for k, v in old.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.fixture()
+def hot_user_tables(spark, sf001, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("loan_orders", "risk_scores", "risk_patch", "certifications", "crawl_dumps", "store_listings"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    users = [r.user_id for r in spark.read.parquet(os.path.join(sf001, "loan_orders.parquet"))
+             .select("user_id").where("user_id IS NOT NULL").distinct().orderBy("user_id").limit(300).collect()]
+    ids = F.array(*[F.lit(u) for u in users])
+    # Made-up install log: every third row belongs to one borrower, install days fall before and
+    # after the borrowers' first orders, and some rows have no time.
+    log = spark.range(30000).select(
+        (F.col("id") * 7919 % 30000).alias("row_seq"),
+        F.when(F.col("id") % 3 == 0, F.lit(users[0]))
+        .otherwise(F.element_at(ids, (F.col("id") % len(users) + 1).cast("int"))).alias("user_id"),
+        F.concat(F.lit("app.id."), (F.col("id") % 2500).cast("string")).alias("package_id"),
+        F.lit(None).cast("string").alias("name"),
+        F.when(F.col("id") % 7 == 0, F.lit(None).cast("timestamp_ntz"))
+        .otherwise(F.expr("timestamp_ntz'2022-01-01 00:00:00' + make_interval(0, 0, 0, CAST(id % 600 AS INT))"))
+        .alias("create_time"))
+    log.write.parquet(str(folder / "app_installs.parquet"))
+    return str(folder)
+
+
+def test_hot_user_app_window_is_exact(spark, hot_user_tables):
+    from lendlens.plans import features
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        table = features.borrower_app_features_window(spark, hot_user_tables)
+        assert assert_same(table, hot_user_tables, features.BORROWER_APP_FEATURES_WINDOW_SQL) > 0
+        counts = [r.apps for r in table.select("apps").collect()]
+        assert max(counts) > 0 and min(counts) == 0
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
