@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlens.operators import installs as I
 from lendlens.operators import matching as M
 from lendlens.plans import installs as PI
-from lendlens.sources.tables import publish_table, stage_table
+from lendlens.sources.tables import load_table, publish_table, stage_table
 
 
 def dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,22 +61,34 @@ def ratio_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.accepted_matches(dimension(spark, tables_dir), M.ratio_measure())
 
 
-def similarity_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dim = dimension(spark, tables_dir)
-    return M.similarity_histogram(_best(spark, tables_dir, M.levenshtein_measure(), dim),
-                                  _best(spark, tables_dir, M.ratio_measure(), dim))
+def _both_best(spark: SparkSession, tables_dir: str, lev_path: str | None, ratio_path: str | None):
+    """Both best-match tables: read from their published folders when given, else computed (once each)."""
+    dim = None
+    if lev_path is None or ratio_path is None:
+        dim = dimension(spark, tables_dir)
+    lev = load_table(spark, lev_path) if lev_path else _best(spark, tables_dir, M.levenshtein_measure(), dim)
+    ratio = load_table(spark, ratio_path) if ratio_path else _best(spark, tables_dir, M.ratio_measure(), dim)
+    return lev, ratio
 
 
-def matcher_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dim = dimension(spark, tables_dir)
-    lev, ratio = M.levenshtein_measure(), M.ratio_measure()
-    return M.matcher_comparison(_best(spark, tables_dir, lev, dim), _best(spark, tables_dir, ratio, dim), lev, ratio)
+# The three match reports below take the folders that levenshtein_best_match and
+# ratio_best_match published (``out_path``), so a schedule computes the costly
+# matching once and every report reads its result; without them they compute it.
 
+def similarity_histogram(spark: SparkSession, tables_dir: str, lev_path: str | None = None,
+                         ratio_path: str | None = None) -> DataFrame:
+    return M.similarity_histogram(*_both_best(spark, tables_dir, lev_path, ratio_path))
 
-def top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dim = dimension(spark, tables_dir)
-    return M.top_matches(_best(spark, tables_dir, M.levenshtein_measure(), dim),
-                         _best(spark, tables_dir, M.ratio_measure(), dim))
+
+def matcher_comparison(spark: SparkSession, tables_dir: str, lev_path: str | None = None,
+                       ratio_path: str | None = None) -> DataFrame:
+    lev, ratio = _both_best(spark, tables_dir, lev_path, ratio_path)
+    return M.matcher_comparison(lev, ratio, M.levenshtein_measure(), M.ratio_measure())
+
+
+def top_matches(spark: SparkSession, tables_dir: str, lev_path: str | None = None,
+                ratio_path: str | None = None) -> DataFrame:
+    return M.top_matches(*_both_best(spark, tables_dir, lev_path, ratio_path))
 
 
 def propagate_category(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

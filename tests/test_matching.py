@@ -286,3 +286,15 @@ def test_coverage_after_inference_equals_brute_force(spark, request, folder):
     got = tuple(P.app_category_coverage_after_inference(spark, tables).collect()[0])
     assert got == want
     assert folder == "odd" or 0 < want[-1] < want[5]
+
+
+def test_reports_read_published_matches(spark, sf0001, tmp_path):
+    """Reports over published best-match folders equal the reports that compute the matching."""
+    lev_path, ratio_path = str(tmp_path / "lev"), str(tmp_path / "ratio")
+    P.levenshtein_best_match(spark, sf0001, out_path=lev_path)
+    P.ratio_best_match(spark, sf0001, out_path=ratio_path)
+    for report in (P.similarity_histogram, P.matcher_comparison, P.top_matches):
+        read = report(spark, sf0001, lev_path=lev_path, ratio_path=ratio_path)
+        computed = report(spark, sf0001)
+        assert read.columns == computed.columns
+        assert sorted(read.collect()) == sorted(computed.collect()), report.__name__
