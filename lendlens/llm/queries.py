@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.llm import contamination, mixing, near_duplicates, quality
+from lendlens.llm import contamination, extraction, mixing, near_duplicates, nearest, passages, quality
 from lendlens.sources.tables import table_path
 
 
@@ -49,3 +49,20 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(F.array_join(match["items"], ",").cast("binary"), 256).alias("items_sha256"),
                         (match["n_hit"] > 0).alias("contaminated"),
                         match["longest"].alias("longest_match"), match["spans"].alias("spans"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extraction.extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth embedding."""
+    return nearest.top_k(corpus_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the windows of 35 words that repeat anywhere."""
+    left = passages.remove_repeats(corpus_table(spark, tables_dir, "documents"), length=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
