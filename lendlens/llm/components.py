@@ -33,9 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     pass is checkpointed, so a lost executor costs one pass.
     """
     shared_dir(links.sparkSession)
-    a, b = (F.col(c) for c in links.columns)
-    now = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-           .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct().checkpoint())
+    now = (links.toDF("a", "b").where("a != b")
+           .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct().checkpoint())
     before = None
     while True:
         mark = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(20,0)"))).first()

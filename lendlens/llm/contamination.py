@@ -147,10 +147,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
         def each(batches: Iterator[pa.RecordBatch], items=block, later=n > 0) -> Iterator[pa.RecordBatch]:
             bench = Benchmark(items, window)
             for batch in batches:
-                own = batch.drop_columns(["_text"] + [match_col] * later)
-                before = batch.column(match_col).to_pylist() if later else repeat(None)
+                *own, texts = batch.columns  # by position, as another column may have any name
+                before = own.pop().to_pylist() if later else repeat(None)
                 rows = []
-                for m, old in zip(match_shard(batch.column("_text").to_pylist(), bench), before):
+                for m, old in zip(match_shard(texts.to_pylist(), bench), before):
                     hit, items, longest = m.hit.copy(), m.items, m.longest
                     if old:
                         for span in old["spans"]:
@@ -158,9 +158,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
                         items, longest = items | set(old["items"]), max(longest, old["longest"])
                     rows.append({"n_words": m.n_words, "n_hit": int(hit.sum()), "spans": spans(hit),
                                  "items": sorted(items), "longest": longest})
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(rows, _ARROW_MATCH)], [*own.schema.names, match_col])
+                yield pa.RecordBatch.from_arrays([*own, pa.array(rows, _ARROW_MATCH)], [*columns.names, match_col])
 
-        found = found.withColumn("_text", F.col(text_col).cast("binary")).mapInArrow(
+        found = found.select(*found.columns, F.col(text_col).cast("binary").alias("text bytes")).mapInArrow(
             each, T.StructType([*columns.fields, T.StructField(match_col, T.StructType.fromDDL(MATCH))]))
     return found
 

@@ -60,20 +60,23 @@ def text_fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """(id, fingerprint) of every row; words are what white space in ASCII separates.
+    """(id, text_key, fingerprint) of every row; words are what white space in ASCII separates.
 
     A text of fewer words than ``shingle`` counts as one sequence; a null text
-    or one without words has fingerprint 0.
+    or one without words has fingerprint 0. ``text_key`` is a hash of the text that
+    tells rows with the same id apart.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
+                       F.col(text_col).cast("binary").alias("text"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_fingerprint(t.as_py(), shingle) for t in batch.column("text")]
-            yield pa.record_batch([batch.column("id"), pa.array(found, pa.int64())], ["id", "fingerprint"])
+            yield pa.record_batch([batch.column("id"), batch.column("text_key"), pa.array(found, pa.int64())],
+                                  ["id", "text_key", "fingerprint"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(each, f"id {id_type}, fingerprint bigint")
+    return rows.mapInArrow(each, f"id {id_type}, text_key bigint, fingerprint bigint")
 
 
 def _masks(bits: int, flips: int) -> np.ndarray:
@@ -149,6 +152,19 @@ def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     return dealt.groupBy("lead").applyInPandas(links, "a bigint, b bigint")
 
 
+def _first_of_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, root, first): the group of each fingerprint, and the group's first row.
+
+    First is the least id, and of rows with one id the least text key; rows
+    without an id come last.
+    """
+    row = F.struct(F.col("id").isNull().alias("nameless"), "id", "text_key")
+    own = prints.groupBy("fingerprint").agg(F.min(row).alias("first")).checkpoint()
+    roots = connected_components(fingerprint_links(own.select("fingerprint"), radius)).toDF("fingerprint", "root")
+    named = own.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return named.select("fingerprint", "root").join(named.groupBy("root").agg(F.min("first").alias("first")), "root")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                           radius: int = 4) -> DataFrame:
     """One row per row of ``docs``: id, its ``fingerprint`` and its ``component_id``.
@@ -156,20 +172,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Documents link if their fingerprints differ in at most ``radius`` bits;
     ``component_id`` is the smallest id reachable by links, the row's own
     included. Empty and null texts share fingerprint 0 and so link with each
-    other. Rows with a null id take part, but never name a component. Other
-    columns of ``docs`` are ignored. An empty table gives an empty result.
+    other. Rows with a null id take part, but only name a group of their kind.
+    Other columns of ``docs`` are ignored. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    prints = stage_table(spark, fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
-    roots = connected_components(fingerprint_links(first.select("fingerprint"), radius))
-    named = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = named.join(least, "root").select("fingerprint", "component_id")
+    prints = stage_table(docs.sparkSession, fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    groups = _first_of_groups(prints, radius).select("fingerprint", F.col("first.id").alias("component_id"))
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                           radius: int = 4) -> DataFrame:
+    """The row of ``docs`` with the least id of each group of near duplicates, with all its columns.
+
+    Of rows that repeat both id and text, any one stays.
+    """
+    prints = stage_table(docs.sparkSession, fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    first = _first_of_groups(prints, radius).select("first.id", "first.text_key").distinct()
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns]
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.struct("*").alias("doc"))
+    same = rows["id"].eqNullSafe(first["id"]) & (rows["text_key"] == first["text_key"])
+    return rows.join(first, same, "left_semi").dropDuplicates(["id", "text_key"]).select(*columns)
+
+
 def as_hex(fingerprint: Column) -> Column:
     """A fingerprint as 16 lowercase hexadecimal digits."""
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))

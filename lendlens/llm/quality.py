@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from operator import eq, itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -91,47 +92,82 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, id_col: str = "doc_id",
-                  text_col: str = "text", label_col: str = "quality") -> DataFrame:
-    """Score every row of ``docs``: (id, held_out, score, predicted).
+class Model(NamedTuple):
+    """A logistic model: one weight for each measure, and a constant."""
+
+    weights: np.ndarray
+    constant: float
+
+    def column(self, measures: Column) -> Column:
+        """The score, computed by Spark."""
+        margin = F.lit(self.constant)
+        for i, weight in enumerate(self.weights.tolist()):
+            margin = margin + measures[i] * weight
+        return 1 / (1 + F.exp(-margin))
+
+    def score(self, measures: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(measures @ self.weights + self.constant, -500, 500)))
+
 
-    ``labels`` marks documents as good (1) or bad (0). The good ones that are not
-    held out are the trusted examples; the class prior is the share of good ones
-    among all labels that are not held out. ``score`` is the estimated probability
-    that a text is good, ``predicted`` 1 from ``threshold`` on. Texts that are
-    null or without words get a score like any other. With no trusted examples or
-    no documents to learn from, every score is the class prior, or 0.5 if there
-    are no labels. Rows with a null id are scored and never learnt from. Other
-    columns of both tables are ignored.
+def train(table: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> Model:
+    """Fit a model to ``table`` (from ``measures``) and the good documents among ``labels``.
+
+    Labels and texts of held-out documents are not used, nor are rows with a null
+    id. The class prior is the share of good documents among the labels used.
+    With no good documents or no texts to learn from, every text scores the class
+    prior, or 0.5 if there are no labels.
     """
-    table = stage_table(docs.sparkSession, measures(docs, id_col, text_col), "text_measures")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("good")).where(
-        ~held_out(F.col("id")) & F.col("good").isNotNull())
+        ~held_out(F.col("id")) & F.col("id").isNotNull() & F.col("good").isNotNull())
     marked, prior = known.agg(F.sum("good"), F.avg("good")).first()
-    if prior is None:
-        prior = 0.5
+    prior = 0.5 if prior is None else prior
     learn = table.where(F.col("id").isNotNull() & ~held_out(F.col("id")))
     parts = [F.col("measures")[i] for i in range(len(MEASURES))]
-    stats = table.agg(F.count(F.lit(1)), *[f(p) for f in (F.avg, F.stddev_pop) for p in parts]).first()
-    n, centre = stats[0], np.array(stats[1:1 + len(parts)], float)
-    scale = np.maximum(np.array(stats[1 + len(parts):], float), 1e-6)
+    n, *stats = table.agg(F.count(F.lit(1)), *[f(p) for f in (F.avg, F.stddev_pop) for p in parts]).first()
 
     def sample(rows: DataFrame, count: int) -> np.ndarray:
         share = min(1.0, SAMPLE_ROWS / max(count, 1))
         picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-        found = np.array([r[0] for r in picked.select("measures", "id").orderBy("id", "measures").collect()], float)
-        return (found.reshape(-1, len(MEASURES)) - centre) / scale
-
-    good = sample(learn.join(known.where("good = 1").select("id").distinct(), "id"), int(marked or 0)) if n else []
-    unlabelled = sample(learn, n) if n else []
-    if len(good) and len(unlabelled):
-        weights = fit(good, unlabelled, prior)
-    else:
-        centre, scale, weights = np.zeros(len(parts)), np.ones(len(parts)), np.zeros(len(parts) + 1)
-        weights[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
-    margin = F.lit(float(weights[-1] - (centre / scale) @ weights[:-1]))
-    for part, weight in zip(parts, weights[:-1] / scale):
-        margin = margin + part * float(weight)
-    score = 1 / (1 + F.exp(-margin))
+        found = picked.select("measures", "id").orderBy("id", "measures").collect()
+        return np.array([r[0] for r in found], float).reshape(-1, len(MEASURES))
+
+    good = sample(learn.join(known.where("good = 1").select("id").distinct(), "id"), int(marked or 0))
+    unlabelled = sample(learn, n)
+    if not len(good) or not len(unlabelled):
+        return Model(np.zeros(len(MEASURES)), float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
+    centre, scale = np.array(stats[:len(parts)]), np.maximum(np.array(stats[len(parts):]), 1e-6)
+    weights = fit((good - centre) / scale, (unlabelled - centre) / scale, prior)
+    return Model(weights[:-1] / scale, float(weights[-1] - (centre / scale) @ weights[:-1]))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, id_col: str = "doc_id",
+                  text_col: str = "text", label_col: str = "quality") -> DataFrame:
+    """Score every row of ``docs``: (id, held_out, score, predicted).
+
+    ``labels`` marks documents as good (1) or bad (0); see ``train`` for how they
+    are used. ``score`` is the estimated probability that a text is good,
+    ``predicted`` 1 from ``threshold`` on. Null and empty texts get a score like
+    any other. Other columns of both tables are ignored.
+    """
+    table = stage_table(docs.sparkSession, measures(docs, id_col, text_col), "text_measures")
+    score = train(table, labels, id_col, label_col).column(F.col("measures"))
     return table.select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), score.alias("score"),
                         (score >= threshold).cast("int").alias("predicted"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, id_col: str = "doc_id",
+              text_col: str = "text", label_col: str = "quality") -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns.
+
+    The texts are measured again rather than shuffled to meet their scores.
+    """
+    table = stage_table(docs.sparkSession, measures(docs, id_col, text_col), "text_measures")
+    model, names = train(table, labels, id_col, label_col), docs.columns
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *own, texts = batch.columns  # by position, as another column may have any name
+            scores = model.score(np.array([measure(t.as_py()) for t in texts]).reshape(-1, len(MEASURES)))
+            yield pa.RecordBatch.from_arrays(own, names).filter(pa.array(scores >= threshold))
+
+    return docs.select(*names, F.col(text_col).cast("binary").alias("text bytes")).mapInArrow(each, docs.schema)

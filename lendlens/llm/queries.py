@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.llm import contamination, extraction, mixing, near_duplicates, nearest, passages, quality
+from lendlens.llm import (contamination, extraction, language, licences, lines, mixing, near_duplicates, nearest,
+                          passages, quality)
 from lendlens.sources.tables import table_path
 
 
@@ -66,3 +67,20 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without the windows of 35 words that repeat anywhere."""
     left = passages.remove_repeats(corpus_table(spark, tables_dir, "documents"), length=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with only those lines that no earlier document has in the same or a similar form."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs)
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup and address."""
+    pages = corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return language.identify_languages(pages, corpus_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence sentences and licences that every document states."""
+    return licences.find_licences(corpus_table(spark, tables_dir, "documents"))
