@@ -45,6 +45,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = now.union(now.select("other", "node"))
         least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
         larger = (now.select(F.col("other").alias("node"), F.col("node").alias("larger")).join(least, "node")
-                  .select(F.col("larger").alias("node"), F.col("least").alias("other"))
-                  .where("node != other").distinct())
+                  .select(F.col("larger").alias("node"), F.col("least").alias("other")))
         now = _link_to_least(larger).where("node != other").distinct().checkpoint()
