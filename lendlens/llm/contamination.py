@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendlens.llm.columns import unused_name
+
 # Words are runs of ASCII digits and letters and of anything beyond ASCII; A-Z is lower-cased.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
               for b in range(256))
@@ -147,7 +149,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
         def each(batches: Iterator[pa.RecordBatch], items=block, later=n > 0) -> Iterator[pa.RecordBatch]:
             bench = Benchmark(items, window)
             for batch in batches:
-                *own, texts = batch.columns  # by position, as another column may have any name
+                *own, texts = batch.columns
                 before = own.pop().to_pylist() if later else repeat(None)
                 rows = []
                 for m, old in zip(match_shard(texts.to_pylist(), bench), before):
@@ -160,7 +162,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
                                  "items": sorted(items), "longest": longest})
                 yield pa.RecordBatch.from_arrays([*own, pa.array(rows, _ARROW_MATCH)], [*columns.names, match_col])
 
-        found = found.select(*found.columns, F.col(text_col).cast("binary").alias("text bytes")).mapInArrow(
+        found = found.select(*found.columns, F.col(text_col).cast("binary").alias(unused_name(found, "text_bytes"))).mapInArrow(
             each, T.StructType([*columns.fields, T.StructField(match_col, T.StructType.fromDDL(MATCH))]))
     return found
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.llm.columns import unused_name
 from lendlens.sources.tables import stage_table
 
 # Rows of each kind (trusted and unlabelled) that the fit uses at most, about.
@@ -166,8 +167,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, id_col
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *own, texts = batch.columns  # by position, as another column may have any name
+            *own, texts = batch.columns
             scores = model.score(np.array([measure(t.as_py()) for t in texts]).reshape(-1, len(MEASURES)))
             yield pa.RecordBatch.from_arrays(own, names).filter(pa.array(scores >= threshold))
 
-    return docs.select(*names, F.col(text_col).cast("binary").alias("text bytes")).mapInArrow(each, docs.schema)
+    return docs.select(*names, F.col(text_col).cast("binary").alias(unused_name(docs, "text_bytes"))).mapInArrow(each, docs.schema)
