@@ -267,9 +267,12 @@ def candidate_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure,
     p_pre = _prefixes(p_tok, freq).withColumnRenamed("app_id", "p_id").withColumnRenamed("len", "p_len")
     c_pre = _prefixes(c_tok, freq).withColumnRenamed("app_id", "c_id").withColumnRenamed("len", "c_len")
     ranges = F.broadcast(bounds.select(F.col("len").alias("p_len"), "lo", "hi"))
-    return (p_pre.join(c_pre, "token").join(ranges, "p_len")
+    # A few MB of tokens grow to millions of pairs, so the number of tasks is set here: adaptive
+    # execution would merge them by the size of their input.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return (p_pre.repartition(tasks, "token").join(c_pre.repartition(tasks, "token"), "token").join(ranges, "p_len")
             .filter((F.col("c_len") >= F.col("lo")) & (F.col("c_len") <= F.col("hi")))
-            .select("p_id", "c_id").distinct())
+            .select("p_id", "c_id").distinct().repartition(tasks, "p_id"))
 
 
 def _scored(pairs: DataFrame, candidates: DataFrame, measure: Measure) -> DataFrame:
@@ -307,9 +310,11 @@ def accepted_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
     """Each probe with a candidate at or above the threshold, and its best candidate."""
     probes, candidates = _side(dimension, True), _side(dimension, False)
     scored = threshold_pairs(probes, candidates, measure, id_lengths(probes, candidates))
-    best = _best(scored.filter(measure.accepted(F.col("similarity"))))
-    return best.select(F.col("p_id").alias("app_id"), F.col("c_id").alias("matched_app_id"),
-                       F.col("similarity").cast(measure.output_type()).alias("similarity"))
+    # The test stands in the aggregate: as a filter, Spark would push it, and the score with it, below the join.
+    accepted = F.min(F.when(measure.accepted(F.col("similarity")), _best_key()))
+    best = scored.groupBy("p_id").agg(accepted.alias("_b")).filter(F.col("_b").isNotNull())
+    return best.select(F.col("p_id").alias("app_id"), F.col("_b.c_id").alias("matched_app_id"),
+                       F.col("_b.similarity").cast(measure.output_type()).alias("similarity"))
 
 
 # ---------------------------------------------------------------- stage 2: residual search

@@ -18,7 +18,7 @@ from lendlens.operators import loans as L
 from lendlens.plans import borrowers as PB
 from lendlens.plans import installs as PI
 from lendlens.plans import loans as PL
-from lendlens.sources.tables import publish_table, stage_table
+from lendlens.sources.tables import publish_table, read_table, stage_table
 
 APP_COUNTS = ("apps", "categorised_apps", "game_apps", "casino_apps", "loan_apps")
 
@@ -40,11 +40,17 @@ def borrower_credit_features(spark: SparkSession, tables_dir: str, as_of: str =
 
 
 def borrower_app_features_window(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """One row per borrower: first order date and app counts over installs from before that day (0 without)."""
-    firsts = PL.collapsed_orders(spark, tables_dir, ("user_id", "created_date")).transform(L.first_order_dates)
+    """One row per borrower: first order date and app counts over installs from before that day (0 without).
+
+    The first order is the earliest of all, extended loans included. An app counts
+    if any of its installs is early enough.
+    """
+    firsts = PL.clean_orders(spark, tables_dir).transform(L.first_order_dates)
     installs = PI.deduped(spark, tables_dir)
+    log = I.raw_installs(read_table(spark, tables_dir, "app_installs"))
+    early = I.installs_before(log, firsts).select("user_id", "app_id").distinct()
     apps = stage_table(spark, I.app_table(installs, PI.catalog_per_app(spark, tables_dir)), "apps")
-    counts = I.user_app_features(I.installs_before(installs, firsts), I.flag_risky_apps(I.app_dimension(apps)))
+    counts = I.user_app_features(early, I.flag_risky_apps(I.app_dimension(apps)))
     table = (firsts.join(counts, "user_id", "left")
              .select("user_id", "first_order_date",
                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in APP_COUNTS]))
@@ -58,21 +64,22 @@ FROM profile p LEFT JOIN app_features a ON p.user_id = a.user_id"""
 
 BORROWER_APP_FEATURES_WINDOW_SQL = f"""WITH firsts AS (
   WITH {PL.ORDERS_CTE}
-  SELECT user_id, min(created_date) AS first_order_date FROM collapsed
+  SELECT user_id, min(created_date) AS first_order_date FROM uniq
   WHERE user_id IS NOT NULL GROUP BY user_id
 ),
 inst AS (
   WITH {PI.INSTALLS_CTE}
-  SELECT c.user_id, c.create_time, c.category, f.is_gambling, f.is_loan
-  FROM clean c LEFT JOIN flags f ON c.app_id = f.app_id
+  SELECT e.user_id, c.category, f.is_gambling, f.is_loan
+  FROM (SELECT DISTINCT r.user_id, r.app_id FROM raw_i r JOIN firsts o ON r.user_id = o.user_id
+        WHERE CAST(r.create_time AS DATE) < o.first_order_date) e
+  LEFT JOIN cat1 c ON e.app_id = c.app_id LEFT JOIN flags f ON e.app_id = f.app_id
 ),
 counts AS (
   SELECT i.user_id, count(*) AS apps, count(i.category) AS categorised_apps,
          count(*) FILTER (WHERE i.category = 'GAME') AS game_apps,
          count(*) FILTER (WHERE i.is_gambling) AS casino_apps,
          count(*) FILTER (WHERE i.is_loan) AS loan_apps
-  FROM inst i JOIN firsts f ON i.user_id = f.user_id
-  WHERE CAST(i.create_time AS DATE) < f.first_order_date
+  FROM inst i
   GROUP BY i.user_id
 )
 SELECT f.user_id, f.first_order_date, {', '.join(f'coalesce(c.{c}, 0) AS {c}' for c in APP_COUNTS)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.session import run_folder
+from lendlens.sources.tables import table_path as table_path_of
 from lendlens.streaming import installs as S
 
 
@@ -19,7 +20,7 @@ def install_dedupe_stream(spark: SparkSession, tables_dir: str, table_path: str
     base = run_folder(spark, "streams", "install_dedupe")
     table_path = table_path or f"{base}/table"
     checkpoint_path = checkpoint_path or f"{base}/checkpoint"
-    query = S.start_dedupe(spark, tables_dir, table_path, checkpoint_path, glob="app_installs*.parquet")
+    query = S.start_dedupe(spark, table_path_of(tables_dir, "app_installs"), table_path, checkpoint_path)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,37 +1,49 @@
 """CSV inputs: single headed files and folders of them.
 
 Text exports mark missing values in several ways (an empty cell, ``NULL``,
-``NA``). Spark's CSV reader takes one null token, so the others are mapped to
-null after the scan, on string columns only; typed columns already come out
-null when a cell does not parse under the declared schema's reader options.
+``NA``), also in columns of numbers and dates. So every column is read as text,
+these texts become null, and the rest is cast to the declared type; a text that
+doesn't parse fails the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendlens.operators.ordering import with_sequence
+
 # Cell texts that mean "missing" in the exported files.
 NULL_TOKENS = ("", "NULL", "NA")
 
 
-def _map_null_tokens(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.withColumns({c: F.when(~F.col(c).isin(list(tokens)), F.col(c)) for c in strings})
+def _read_text(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """The columns of ``schema`` as text."""
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    reader = (spark.read.schema(text).option("header", "true").option("nullValue", "NULL").option("emptyValue", "")
+              .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false"))
+    return reader.options(**options).csv(path)
+
+
+def _typed(df: DataFrame, schema: T.StructType, tokens: Sequence[str], timestamp_format: str) -> DataFrame:
+    """Missing-value texts become null in columns of any type; other texts must parse, or the job fails."""
+    def column(field: T.StructField) -> Column:
+        text = F.when(~F.col(field.name).isin(list(tokens)), F.col(field.name)) if tokens else F.col(field.name)
+        if isinstance(field.dataType, T.TimestampNTZType):
+            return F.to_timestamp_ntz(text, F.lit(timestamp_format))
+        return text.cast(field.dataType)
+
+    return df.select(*[column(f).alias(f.name) for f in schema.fields])
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
              null_tokens: Sequence[str] = NULL_TOKENS, timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> DataFrame:
     """A headed CSV file (quoted fields allowed) read with a declared schema."""
-    df = (spark.read.schema(schema)
-          .option("header", "true").option("nullValue", "NULL").option("emptyValue", "")
-          .option("mode", "FAILFAST").option("timestampNTZFormat", timestamp_format)
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(path))
-    return _map_null_tokens(df, null_tokens)
+    return _typed(_read_text(spark, path, schema), schema, null_tokens, timestamp_format)
 
 
 def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType,
@@ -43,13 +55,15 @@ def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType,
     columns are in another order fails instead of silently swapping values;
     read such layouts separately and stack them with ``unionByName``.
     """
-    df = (spark.read.schema(schema)
-          .option("header", "true").option("enforceSchema", "false").option("pathGlobFilter", "*.csv")
-          .option("nullValue", "NULL").option("emptyValue", "").option("mode", "FAILFAST")
-          .option("timestampNTZFormat", timestamp_format)
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(folder))
-    return _map_null_tokens(df, null_tokens)
+    text = _read_text(spark, folder, schema, enforceSchema="false", pathGlobFilter="*.csv")
+    return _typed(text, schema, null_tokens, timestamp_format)
+
+
+def with_file_order(df: DataFrame, name: str = "row_seq") -> DataFrame:
+    """Add ``name``: 1, 2, ... by file path and by position in the file. ``df`` must come straight from a file scan."""
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_row"))
+    return with_sequence(placed, ["_file", "_block", "_row"], name).drop("_file", "_block", "_row")
 
 
 # Headers of the order export as written by the lending system: the three date columns are named
@@ -62,13 +76,17 @@ def read_order_export(spark: SparkSession, path: str) -> DataFrame:
     """The raw order export (CSV) in the declared order schema.
 
     Every column is read as text first; the date columns (their headers contain
-    ``日期``, "date") are parsed strictly, so an unreadable date fails the job.
+    ``日期``, "date") are parsed strictly, so an unreadable date fails the job. An
+    export without ``row_seq`` gets it from the order of its lines.
     """
     from lendlens.functions.dates import parse_date_columns
     from lendlens.sources.tables import LOAN_ORDERS
 
     header = spark.read.option("header", "true").csv(path).columns
     text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = csv_scan(spark, path, text)
+    raw = _read_text(spark, path, text)
+    if "row_seq" not in header:
+        raw = with_file_order(raw).withColumn("row_seq", F.col("row_seq").cast("string"))
+    raw = _typed(raw, T.StructType([T.StructField(c, T.StringType()) for c in raw.columns]), NULL_TOKENS, "")
     parsed = parse_date_columns(raw, ORDER_EXPORT_DATE_MARK).withColumnsRenamed(ORDER_EXPORT_RENAMES)
     return parsed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOAN_ORDERS.fields])

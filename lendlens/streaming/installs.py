@@ -38,7 +38,10 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def install_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    """The install-log files of ``source_dir`` as a stream with the declared schema."""
+    """The install-log files of ``source_dir``, or that one file, as a stream with the declared schema."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        source_dir, glob = path.getParent().toString(), path.getName()
     reader = spark.readStream.schema(APP_INSTALLS).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -105,3 +105,22 @@ def test_app_window_keeps_only_earlier_days(spark):
     firsts = spark.createDataFrame([(1, dt.date(2023, 3, 10))], "user_id long, first_order_date date")
     got = sorted((r.user_id, r.app_id) for r in I.installs_before(installs, firsts).collect())
     assert got == [(1, "a")]
+
+
+def test_app_window_uses_the_original_loan_and_any_early_install(spark, sf0001, tmp_path):
+    """Made-up borrower: a loan of 10 March, extended on 17 March, and installs around both days."""
+    from lendlens.plans import features
+    from lendlens.sources.tables import APP_INSTALLS, LOAN_ORDERS, read_table, write_table
+    day = lambda d: dt.date(2023, 3, d)
+    at = lambda d: dt.datetime(2023, 3, d, 12)
+    orders = [(1, 5, "A1", None, 1, 0, 10, None, day(10), day(17), day(17)),
+              (2, 5, "A2", "A1", 0, 1, 10, None, day(17), day(24), day(24))]
+    installs = [(1, 5, "late.then.early", "x", at(20)), (2, 5, "late.then.early", "x", at(2)),
+                (3, 5, "between", "y", at(12)), (4, 5, "early", "z", at(1))]
+    tables = {"loan_orders": spark.createDataFrame(orders, LOAN_ORDERS),
+              "app_installs": spark.createDataFrame(installs, APP_INSTALLS),
+              **{n: read_table(spark, sf0001, n) for n in ("crawl_dumps", "store_listings")}}
+    for name, table in tables.items():
+        write_table(table, str(tmp_path / f"{name}.parquet"))
+    row, = features.borrower_app_features_window(spark, str(tmp_path)).collect()
+    assert (row.first_order_date, row.apps) == (day(10), 2)

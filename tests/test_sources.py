@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
 
 from lendlens.sources import files as FS
 from lendlens.sources.tables import RISK_PATCH, SCHEMAS, load_table, read_table, stage_table, write_table
@@ -42,7 +41,7 @@ def test_csv_folder_scan_rejects_reordered_columns(spark, tmp_path):
     folder.mkdir()
     lines = PATCH_CSV.splitlines()
     (folder / "a.csv").write_text("provider,user_id,score,status,rank,create_time\n" + "\n".join(lines[1:]))
-    with pytest.raises((PySparkException, AnalysisException, Exception)):
+    with pytest.raises(Py4JJavaError, match="header"):
         FS.csv_folder_scan(spark, str(folder), RISK_PATCH).collect()
 
 
@@ -113,3 +112,18 @@ def test_shuffle_partitions_follow_the_input_volume(spark, sf0001):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_missing_marks_in_typed_columns_become_null(spark, tmp_path):
+    """A made-up patch file with ``NA`` where a number and a time belong."""
+    path = tmp_path / "patch.csv"
+    path.write_text("user_id,provider,score,status,rank,create_time\n7,4,NA,1,GOOD,NA\n")
+    row = FS.csv_scan(spark, str(path), RISK_PATCH).first()
+    assert (row.user_id, row.score, row.rank, row.create_time) == (7, None, "GOOD", None)
+
+
+def test_order_export_without_positions_is_numbered_in_file_order(spark, tmp_path):
+    path = tmp_path / "orders.csv"
+    path.write_text("\n".join(line.rpartition(",")[0] for line in ORDER_EXPORT.splitlines()))
+    rows = FS.read_order_export(spark, str(path)).collect()
+    assert sorted((r.row_seq, r.order_no) for r in rows) == [(1, "A1"), (2, "A2")]

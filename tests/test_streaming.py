@@ -46,3 +46,9 @@ def test_registered_stream_job(spark, sf001):
     got = PS.install_dedupe_stream(spark, sf001)
     assert got.columns == ["row_seq", "user_id", "app_id", "name", "create_time"]
     assert _rows(got) == _rows(PI.deduped(spark, sf001))
+
+
+def test_registered_stream_job_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
+    spark.read.parquet(os.path.join(sf0001, "app_installs.parquet")).repartition(3).write.parquet(
+        str(tmp_path / "app_installs.parquet"))
+    assert _rows(PS.install_dedupe_stream(spark, str(tmp_path))) == _rows(PI.deduped(spark, sf0001))
