@@ -15,7 +15,7 @@ from lendlens.operators import loans as L
 from lendlens.operators.metrics import count_report
 from lendlens.plans import loans as PL
 from lendlens.session import run_folder
-from lendlens.sources.tables import publish_table, read_table, write_table
+from lendlens.sources.tables import publish_table, read_table, stage_table, write_table
 
 AS_OF = PL.AS_OF
 
@@ -48,7 +48,8 @@ def patch_risk_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_rank_ids(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Borrowers with a missing risk rank; their ids are also written as comma-joined text."""
-    ids = B.missing_rank_users(_risk(spark, tables_dir), borrower_ids(spark, tables_dir))
+    ids = stage_table(spark, B.missing_rank_users(_risk(spark, tables_dir), borrower_ids(spark, tables_dir)),
+                      "missing_rank_ids")
     export_id_text(spark, ids, out_path or run_folder(spark, "exports", "missing_rank_ids"))
     return ids
 

@@ -31,7 +31,7 @@ def borrower_credit_features(spark: SparkSession, tables_dir: str, as_of: str =
     risk = B.borrower_risk(PB._risk(spark, tables_dir), PB._patch(spark, tables_dir), borrowers)
     ages = B.user_age(PB._certs(spark, tables_dir), borrowers, as_of)
     profile = B.borrower_profile(features, risk, ages)
-    installs = PI.deduped(spark, tables_dir)
+    installs = PI.staged_installs(spark, tables_dir)
     apps = stage_table(spark, I.app_table(installs, PI.catalog_per_app(spark, tables_dir)), "apps")
     app_features = I.user_app_features(installs, I.flag_risky_apps(I.app_dimension(apps)))
     table = (profile.join(app_features, "user_id", "left")

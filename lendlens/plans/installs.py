@@ -19,6 +19,11 @@ def deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.dedupe_installs(read_table(spark, tables_dir, "app_installs"))
 
 
+def staged_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The de-duplicated log written once, for jobs that read it more than once."""
+    return stage_table(spark, deduped(spark, tables_dir), "installs_deduped")
+
+
 def catalog_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.catalog_row_per_app(PC.catalog(spark, tables_dir))
 
@@ -58,7 +63,7 @@ def enrich_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_installs(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Named, categorised installs, published as the clean install table."""
-    installs = deduped(spark, tables_dir)
+    installs = staged_installs(spark, tables_dir)
     table = I.clean_installs(installs, I.app_table(installs, catalog_per_app(spark, tables_dir)))
     return publish_table(spark, table, "clean_installs", out_path)
 
@@ -73,7 +78,7 @@ def flag_risky_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_app_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    installs = deduped(spark, tables_dir)
+    installs = staged_installs(spark, tables_dir)
     table = stage_table(spark, I.app_table(installs, catalog_per_app(spark, tables_dir)), "apps")
     return I.user_app_features(installs, I.flag_risky_apps(I.app_dimension(table)))
 
@@ -81,8 +86,7 @@ def user_app_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def name_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and null names after each repair stage (raw, deduped, catalog_fill, peer_fill, final)."""
     raw = I.raw_installs(read_table(spark, tables_dir, "app_installs"))
-    installs = stage_table(spark, I.dedupe_installs(read_table(spark, tables_dir, "app_installs")),
-                           "installs_deduped")
+    installs = staged_installs(spark, tables_dir)
     per_app = stage_table(spark, catalog_per_app(spark, tables_dir), "catalog_per_app")
     catalog_fill = I.fill_name_from_catalog(installs, per_app)
     stages = [

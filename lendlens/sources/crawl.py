@@ -90,10 +90,7 @@ def ingest_store_listings(listings: DataFrame) -> DataFrame:
 
 def read_store_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The second crawl from a CSV or Parquet file, in the listing schema."""
-    from lendlens.sources.tables import STORE_LISTINGS
+    from lendlens.sources.tables import STORE_LISTINGS, load_table
 
-    reader = spark.read.schema(STORE_LISTINGS)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
-            .option("ignoreTrailingWhiteSpace", "false")
-    return ingest_store_listings(reader.format(fmt).load(path))
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"} if fmt == "csv" else {}
+    return ingest_store_listings(load_table(spark, path, fmt, STORE_LISTINGS, **spaces))

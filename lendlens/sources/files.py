@@ -14,18 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendlens.functions.dates import parse_date_columns
 from lendlens.operators.ordering import with_sequence
+from lendlens.sources.tables import APP_INSTALLS, LOAN_ORDERS, stage_table
 
 # Cell texts that mean "missing" in the exported files.
 NULL_TOKENS = ("", "NULL", "NA")
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def _read_text(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
-    """The columns of ``schema`` as text."""
+    """The columns of ``schema`` as text; quoted cells may hold line breaks, and quotes doubled."""
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     reader = (spark.read.schema(text).option("header", "true").option("nullValue", "NULL").option("emptyValue", "")
-              .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+              .option("mode", "FAILFAST").option("multiLine", "true").option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     return reader.options(**options).csv(path)
 
 
@@ -41,14 +44,14 @@ def _typed(df: DataFrame, schema: T.StructType, tokens: Sequence[str], timestamp
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
-             null_tokens: Sequence[str] = NULL_TOKENS, timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> DataFrame:
+             null_tokens: Sequence[str] = NULL_TOKENS, timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
     """A headed CSV file (quoted fields allowed) read with a declared schema."""
     return _typed(_read_text(spark, path, schema), schema, null_tokens, timestamp_format)
 
 
 def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType,
                     null_tokens: Sequence[str] = NULL_TOKENS,
-                    timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> DataFrame:
+                    timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
     """Every ``.csv`` file of a folder stacked into one table; other files are skipped.
 
     Headers are checked against the schema's column names, so a file whose
@@ -59,11 +62,37 @@ def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType,
     return _typed(text, schema, null_tokens, timestamp_format)
 
 
-def with_file_order(df: DataFrame, name: str = "row_seq") -> DataFrame:
-    """Add ``name``: 1, 2, ... by file path and by position in the file. ``df`` must come straight from a file scan."""
-    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-                       F.monotonically_increasing_id().alias("_row"))
-    return with_sequence(placed, ["_file", "_block", "_row"], name).drop("_file", "_block", "_row")
+def rows_by_header(spark: SparkSession, path: str, names: Sequence[str], number: str = "row_seq") -> DataFrame:
+    """Columns ``names``, all as text, from the ``.csv`` files at ``path``, matched by each file's own header.
+
+    ``number`` is added unless it is among the names: unique and ascending by
+    file name, then by position in the file. A file whose header doesn't hold
+    exactly ``names``, in any order, fails the job.
+
+    The files are parsed once and staged, headers as rows among the others. A file is
+    read by one task, so the distance from its header is a row's position in it.
+    """
+    cells = [f"cell_{i}" for i in range(len(names))]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in cells])
+    rows = stage_table(spark, _read_text(spark, path, schema, header="false", pathGlobFilter="*.csv").select(
+        *cells, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("at")), "csv_rows")
+    is_header = F.sort_array(F.array(*cells)) == F.sort_array(F.array(*map(F.lit, names)))
+    headers = with_sequence(rows.filter(is_header).select("file", "file_name", F.col("at").alias("top"),
+                                                          F.array(*cells).alias("header")), ["file_name", "file"], "nth")
+    found = rows.drop("file_name").join(headers.drop("file_name"), "file", "left")
+    known = F.when(F.col("header").isNull(), F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file")))
+                   ).otherwise(F.col("at") != F.col("top"))
+    columns = [F.element_at(F.array(*cells), F.array_position("header", F.lit(n)).cast("int")).alias(n) for n in names]
+    if number not in names:
+        columns.append((F.shiftleft(F.col("nth") - 1, 33) + F.col("at") - F.col("top")).cast("string").alias(number))
+    return found.filter(known).select(*columns)
+
+
+def read_install_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw app-install log, a folder of headed ``.csv`` files without row numbers, in the declared schema."""
+    names = [f.name for f in APP_INSTALLS.fields if f.name != "row_seq"]
+    return _typed(rows_by_header(spark, folder, names), APP_INSTALLS, NULL_TOKENS, TIMESTAMP_FORMAT)
 
 
 # Headers of the order export as written by the lending system: the three date columns are named
@@ -79,14 +108,8 @@ def read_order_export(spark: SparkSession, path: str) -> DataFrame:
     ``日期``, "date") are parsed strictly, so an unreadable date fails the job. An
     export without ``row_seq`` gets it from the order of its lines.
     """
-    from lendlens.functions.dates import parse_date_columns
-    from lendlens.sources.tables import LOAN_ORDERS
-
-    header = spark.read.option("header", "true").csv(path).columns
-    text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = _read_text(spark, path, text)
-    if "row_seq" not in header:
-        raw = with_file_order(raw).withColumn("row_seq", F.col("row_seq").cast("string"))
+    header = spark.read.option("header", "true").option("pathGlobFilter", "*.csv").csv(path).columns
+    raw = rows_by_header(spark, path, header)
     raw = _typed(raw, T.StructType([T.StructField(c, T.StringType()) for c in raw.columns]), NULL_TOKENS, "")
     parsed = parse_date_columns(raw, ORDER_EXPORT_DATE_MARK).withColumnsRenamed(ORDER_EXPORT_RENAMES)
     return parsed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOAN_ORDERS.fields])

@@ -96,6 +96,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     writer = df.write.format(fmt).mode(mode)
     if fmt == "csv":
         options.setdefault("header", "true")
+        options.setdefault("escape", '"')
         options.setdefault("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         # Leading and trailing spaces are data (device-reported names carry them).
         options.setdefault("ignoreLeadingWhiteSpace", "false")
@@ -113,6 +114,8 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
         reader = reader.schema(schema)
     if fmt == "csv":
         options.setdefault("header", "true")
+        options.setdefault("escape", '"')
+        options.setdefault("multiLine", "true")
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path)

@@ -83,7 +83,7 @@ def test_order_export_reads_into_order_schema(spark, tmp_path):
 def test_order_export_rejects_unreadable_dates(spark, tmp_path):
     path = tmp_path / "orders.csv"
     path.write_text(ORDER_EXPORT.replace("2023-01-15", "15th Jan"))
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="unreadable date"):
         FS.read_order_export(spark, str(path)).collect()
 
 
@@ -127,3 +127,19 @@ def test_order_export_without_positions_is_numbered_in_file_order(spark, tmp_pat
     path.write_text("\n".join(line.rpartition(",")[0] for line in ORDER_EXPORT.splitlines()))
     rows = FS.read_order_export(spark, str(path)).collect()
     assert sorted((r.row_seq, r.order_no) for r in rows) == [(1, "A1"), (2, "A2")]
+
+
+def test_install_log_matches_columns_by_header_and_keeps_texts(spark, tmp_path):
+    """A made-up log: quoted cells with commas, quotes and line breaks, and a second file in another order."""
+    (tmp_path / "b.csv").write_text('package_id,create_time,user_id,name\nz,2023-01-02 03:04:05.000006,3,"NA"\n')
+    (tmp_path / "a.csv").write_text('user_id,package_id,name,create_time\n2,y," a ""b"",\nc ",NULL\n1,x,,NA\n')
+    (tmp_path / "notes.txt").write_text("not a log\n")
+    rows = FS.read_install_log(spark, str(tmp_path)).orderBy("row_seq").collect()
+    assert [(r.user_id, r.package_id, r.name) for r in rows] == [(2, "y", ' a "b",\nc '), (1, "x", None), (3, "z", None)]
+    assert [str(r.create_time) for r in rows] == ["None", "None", "2023-01-02 03:04:05.000006"]
+
+
+def test_install_log_with_an_unknown_header_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("user,package_id,name,create_time\n2,y,b,NULL\n")
+    with pytest.raises(Exception, match="unexpected header"):
+        FS.read_install_log(spark, str(tmp_path)).collect()
