@@ -6,14 +6,14 @@
 * Subsequence ratio: ``200 * L / (len_a + len_b)`` rounded half to even to
   an integer, ``L`` the longest common subsequence; two empty ids score 100.
 
-Spark has no LCS function, so ``lcs_length`` is a vectorised pandas UDF: the
-bit-parallel method (Crochemore et al., 2001) with Python integers as bit
-vectors, so there is no limit on id length. It only ever runs on candidate
+Spark has no LCS function, so ``lcs_length`` is a pandas UDF that works on all
+pairs of a batch together, whatever their length. It only ever runs on candidate
 pairs that survived the blocking filters.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,25 +21,45 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-def lcs(a: str, b: str) -> int:
-    """Length of the longest common subsequence of two strings (code points)."""
-    if not a or not b:
-        return 0
-    masks: dict[str, int] = {}
-    for i, ch in enumerate(a):
-        masks[ch] = masks.get(ch, 0) | (1 << i)
-    ones = (1 << len(a)) - 1
-    v = ones
-    for ch in b:
-        u = v & masks.get(ch, 0)
-        v = ((v + u) | (v - u)) & ones
-    return len(a) - v.bit_count()
+# Cells of the length tables that are worked on at a time; they fit a processor's cache.
+CELLS = 1 << 17
+
+
+def _code_points(texts: list[str], lengths: np.ndarray, filler: int) -> np.ndarray:
+    """One column per text, its code points downwards, then ``filler``."""
+    table = np.full((len(texts), int(lengths.max())), filler, np.uint32)
+    table[np.arange(table.shape[1]) < lengths[:, None]] = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    return np.ascontiguousarray(table.T)
+
+
+def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
+    """Length of the longest common subsequence (code points) of each pair of texts.
+
+    All pairs of a slice take each step together: after every character of ``b``,
+    ``best[i]`` is the length for the first ``i`` characters of ``a``.
+    """
+    sizes = np.array([[len(x) for x in a], [len(y) for y in b]], np.int64).reshape(2, -1)
+    longest, out, start = sizes.max(axis=0), np.zeros(len(a), np.int32), 0
+    order = np.argsort(-longest, kind="stable")
+    while start < len(order) and longest[order[start]]:
+        part = order[start:start + max(1, CELLS // int(longest[order[start]]))]
+        start += len(part)
+        left = _code_points([a[i] for i in part], sizes[0, part], 0x110000)
+        right = _code_points([b[i] for i in part], sizes[1, part], 0x110001)
+        best = np.zeros((len(left) + 1, len(part)), np.min_scalar_type(int(longest[part[0]])))
+        for char in right:
+            np.maximum(best[1:], best[:-1] + (left == char), out=best[1:])
+            np.maximum.accumulate(best, axis=0, out=best)
+        out[part] = best[-1]
+    return out
 
 
 @pandas_udf(T.IntegerType())
 def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([lcs(x, y) if x is not None and y is not None else None for x, y in zip(a, b)],
-                     dtype="Int32")
+    known = (a.notna() & b.notna()).to_numpy()
+    found = pd.Series(pd.NA, index=a.index, dtype="Int32")
+    found[known] = lcs_lengths(a[known].tolist(), b[known].tolist())
+    return found
 
 
 def edit_similarity(a: Column, b: Column) -> Column:

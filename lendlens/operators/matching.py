@@ -48,6 +48,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -102,6 +103,7 @@ class Measure:
 
 
 class EditSimilarity(Measure):
+    @cache
     def _max_edits(self, longest: int) -> int:
         # score * 100 rounded to 6 places >= t  <=>  d <= longest * (100 - t + 5e-7) / 100
         slack = Fraction(100) - Fraction(str(self.threshold)) + Fraction(1, 2_000_000)
@@ -138,13 +140,15 @@ class EditSimilarity(Measure):
 
 
 class SubsequenceRatio(Measure):
+    @cache
     def _min_lcs(self, total: int) -> int:
         if total == 0:
             return 0
-        for lcs in range(total + 1):
-            if round(Fraction(200 * lcs, total)) >= self.threshold:
-                return lcs
-        return total + 1
+        # Rounding gains half a point at most, so no smaller length can reach the threshold.
+        lcs = max(0, math.ceil((Fraction(str(self.threshold)) - Fraction(1, 2)) * total / 200))
+        while round(Fraction(200 * lcs, total)) < self.threshold:
+            lcs += 1
+        return lcs
 
     def compatible(self, l1, l2):
         return min(l1, l2) >= self._min_lcs(l1 + l2)

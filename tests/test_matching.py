@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lendlens.functions.similarity import edit_similarity, lcs, subsequence_ratio
+from lendlens.functions.similarity import edit_similarity, lcs_lengths, subsequence_ratio
 from lendlens.operators import matching as M
 from lendlens.plans import installs as PI
 from lendlens.plans import matching as P
@@ -48,8 +49,8 @@ def ratio_score(a, b):
 
 @given(st.text(alphabet="abc.x中", max_size=70), st.text(alphabet="abc.x中", max_size=70))
 @settings(max_examples=300, deadline=None)
-def test_bit_parallel_lcs_equals_dynamic_program(a, b):
-    assert lcs(a, b) == dp_lcs(a, b)
+def test_lcs_lengths_equal_dynamic_program(a, b):
+    assert lcs_lengths([a, b, "", a], [b, b, a, ""]).tolist() == [dp_lcs(a, b), len(b), 0, 0]
 
 
 # Made-up id pairs with hand-computed scores: (a, b, edit similarity x 100, ratio).
@@ -298,3 +299,17 @@ def test_reports_read_published_matches(spark, sf0001, tmp_path):
         computed = report(spark, sf0001)
         assert read.columns == computed.columns
         assert sorted(read.collect()) == sorted(computed.collect()), report.__name__
+
+
+def test_subsequence_lengths_of_very_long_and_short_texts_together():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abc界", k=n)) for n in (700, 300, 1, 0, 65, 64, 20)]
+    pairs = [(a, b) for a in texts for b in texts]
+    assert lcs_lengths(*map(list, zip(*pairs))).tolist() == [dp_lcs(a, b) for a, b in pairs]
+
+
+def test_bounds_of_many_lengths_are_quick_and_least():
+    measure = M.ratio_measure()
+    for total in range(1, 600):
+        least = measure._min_lcs(total)
+        assert round(Fraction(200 * least, total)) >= 76 > round(Fraction(200 * (least - 1), total))
