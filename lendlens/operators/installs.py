@@ -32,9 +32,9 @@ def raw_installs(log: DataFrame, exclude: Sequence[int] = TEST_ACCOUNTS) -> Data
     return exclude_accounts(log, exclude).withColumnRenamed("package_id", "app_id")
 
 
-def dedupe_installs(log: DataFrame, exclude: Sequence[int] = TEST_ACCOUNTS) -> DataFrame:
-    """First sighting (smallest ``row_seq``) of each app on each user's device."""
-    return first_row_per_key(raw_installs(log, exclude), ["user_id", "app_id"]).select(*INSTALL_COLUMNS)
+def dedupe_installs(log: DataFrame, exclude: Sequence[int] = TEST_ACCOUNTS, **also: Column) -> DataFrame:
+    """First sighting (smallest ``row_seq``) of each app on each user's device, and aggregates over all its rows."""
+    return first_row_per_key(raw_installs(log, exclude), ["user_id", "app_id"], **also).select(*INSTALL_COLUMNS, *also)
 
 
 def with_normalized_name(installs: DataFrame) -> DataFrame:

@@ -44,19 +44,19 @@ def exclude_accounts(df: DataFrame, ids: Iterable[int] = TEST_ACCOUNTS, col: str
     return df.filter(~F.coalesce(F.col(col).isin(list(ids)), F.lit(False)))
 
 
-def first_row_per_key(df: DataFrame, keys: Sequence[str], order: str = "row_seq") -> DataFrame:
+def first_row_per_key(df: DataFrame, keys: Sequence[str], order: str = "row_seq", **also: Column) -> DataFrame:
     """Keep, for every key, the whole row with the smallest ``order`` value.
 
     Written as a ``min`` over a struct led by the order column, so Spark
     aggregates partially before the shuffle: a key that holds a large share of
     the rows is reduced to one row per map task instead of being sent whole to
-    one reducer, as a window would.
+    one reducer, as a window would. ``also`` names aggregates over all rows of the key.
     """
     others = [c for c in df.columns if c not in keys and c != order]
     picked = F.min(F.struct(F.col(order).alias(order), *[F.col(c) for c in others])).alias("_first")
-    return (df.groupBy(*keys).agg(picked)
-            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *others]])
-            .select(*df.columns))
+    return (df.groupBy(*keys).agg(picked, *[column.alias(name) for name, column in also.items()])
+            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *others]], *also)
+            .select(*df.columns, *also))
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:

@@ -46,9 +46,9 @@ def borrower_app_features_window(spark: SparkSession, tables_dir: str, out_path:
     if any of its installs is early enough.
     """
     firsts = PL.clean_orders(spark, tables_dir).transform(L.first_order_dates)
-    installs = PI.deduped(spark, tables_dir)
-    log = I.raw_installs(read_table(spark, tables_dir, "app_installs"))
-    early = I.installs_before(log, firsts).select("user_id", "app_id").distinct()
+    log = read_table(spark, tables_dir, "app_installs")
+    installs = stage_table(spark, I.dedupe_installs(log, earliest=F.min("create_time")), "installs_deduped")
+    early = I.installs_before(installs.drop("create_time").withColumnRenamed("earliest", "create_time"), firsts)
     apps = stage_table(spark, I.app_table(installs, PI.catalog_per_app(spark, tables_dir)), "apps")
     counts = I.user_app_features(early, I.flag_risky_apps(I.app_dimension(apps)))
     table = (firsts.join(counts, "user_id", "left")
