@@ -28,6 +28,8 @@ STOP_WORDS = frozenset("""
 # Elements that never hold text of the page, and those that never hold its main text.
 SILENT = frozenset("script style head noscript template iframe object svg canvas".split())
 ASIDE = frozenset("nav footer aside form button select textarea dialog menu".split())
+# All that can stand in a head; anything else ends one that is still open.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -67,7 +69,14 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.linked, self.role()))
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        self.end_block()
+        del self.open[next(i for i, (tag, _) in enumerate(self.open) if tag == "head"):]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and tag not in IN_HEAD and (
+                self.open[-1][0] == "head" or tag == "body" and any(t == "head" for t, _ in self.open)):
+            self.end_head()
         if tag == "a":
             self.links += 1
         if tag in INLINE:
@@ -100,6 +109,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if self.role() != _SILENT:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
