@@ -3,8 +3,10 @@
 A page is cut into blocks at block-level tags. The first pass decides each
 block by itself: by the role that its markup declares (navigation, footer,
 advert, comments, article ...), else by link density, length and the density of
-stop words. Short or middling blocks stay undecided; the second pass gives them
-the label of the nearest decided neighbour.
+stop words. Short or middling blocks stay undecided, and so do those without stop
+words on a page in a language that the list doesn't cover. Undecided blocks in a row
+are then judged together, so paragraphs of any length can make an article. The
+second pass gives the others the label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +48,7 @@ SHORT = 70  # characters
 LONG = 200
 LOW_STOP_WORDS = 0.15
 HIGH_STOP_WORDS = 0.3
+_SENTENCE_END = re.compile(r"[.!?…。！？؟।۔][\"'»”’)\]」』]*$")
 
 GOOD, BAD = True, False
 _ARTICLE, _ASIDE, _COMMENT, _SILENT = "article", "aside", "comment", "silent"
@@ -116,8 +120,34 @@ class _Blocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def judge(text: str, linked: int, role: str | None) -> bool | None:
-    """First pass: GOOD, BAD, or None if the block alone doesn't tell."""
+def stop_density(text: str) -> float:
+    """Share of stop words among the words of ``text``."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def weight(text: str) -> int:
+    """Characters of ``text``; those of scripts that write a syllable or word in one count three times."""
+    return len(text) + 2 * sum("\u2e80" <= c <= "\uffef" or c >= "\U00020000" for c in text)
+
+
+def covered(blocks: list[tuple[str, int, str | None]]) -> bool:
+    """Whether the stop words fit the language of most text without a declared role."""
+    fit = other = 0
+    for text, linked, role in blocks:
+        if role is None and linked <= MAX_LINK_DENSITY * len(text):
+            if stop_density(text) >= LOW_STOP_WORDS:
+                fit += weight(text)
+            elif _SENTENCE_END.search(text):
+                other += weight(text)
+    return fit >= other
+
+
+def judge(text: str, linked: int, role: str | None, listed: bool = True) -> bool | None:
+    """First pass: GOOD, BAD, or None if the block alone doesn't tell.
+
+    ``listed`` says whether the stop words fit the page's language.
+    """
     if role in (_ASIDE, _COMMENT):
         return BAD
     if role == _ARTICLE:
@@ -126,11 +156,33 @@ def judge(text: str, linked: int, role: str | None) -> bool | None:
         return BAD
     if len(text) < SHORT:
         return BAD if linked else None
-    words = text.lower().split()
-    density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    density = stop_density(text)
     if density >= HIGH_STOP_WORDS and len(text) > LONG:
         return GOOD
-    return None if density >= LOW_STOP_WORDS else BAD
+    return None if density >= LOW_STOP_WORDS or not listed else BAD
+
+
+def judge_runs(texts: list[str], labels: list[bool | None], listed: bool) -> list[bool | None]:
+    """``labels`` with GOOD for undecided blocks in a row that are an article together.
+
+    They are if they are long and have many stop words, or fewer if the page has no
+    other main text. Without fitting stop words, their whole sentences have to be long.
+    """
+    labels = list(labels)
+    for least in (HIGH_STOP_WORDS, LOW_STOP_WORDS):
+        for undecided, run in groupby(range(len(labels)), lambda i: labels[i] is None):
+            run = list(run) if undecided else []
+            if listed:
+                whole = " ".join(texts[i] for i in run)
+                good = len(whole) > LONG and stop_density(whole) >= least
+            else:
+                good = sum(weight(texts[i]) for i in run if _SENTENCE_END.search(texts[i])) > LONG
+            if good:
+                for i in run:
+                    labels[i] = GOOD
+        if GOOD in labels:
+            break
+    return labels
 
 
 def inherit(labels: list[bool | None]) -> list[bool]:
@@ -153,7 +205,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    keep = inherit([judge(*block) for block in parser.blocks])
+    listed = covered(parser.blocks)
+    labels = [judge(*block, listed) for block in parser.blocks]
+    keep = inherit(judge_runs([text for text, _, _ in parser.blocks], labels, listed))
     return " ".join(text for (text, _, _), good in zip(parser.blocks, keep) if good)
 
 
