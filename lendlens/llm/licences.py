@@ -1,15 +1,15 @@
 """Licences that a text states or quotes, recognised by their sentences.
 
-Every sentence of a text is normalised (lower-cased, only letters and digits)
-and looked up among known licence sentences, which gives the text's sequence of
-sentence identifiers. A licence applies if its rule, an ordered sequence of
+A text is normalised to its words (lower-cased, only letters and digits), so line
+breaks, indentation and comment marks don't matter. Known licence sentences are
+searched in it, which gives the text's sequence of sentence identifiers. A licence applies if its rule, an ordered sequence of
 identifiers, stands in it without another licence sentence between.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import chain
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,39 +71,37 @@ RULES = (
 # A licence that another one contains, where the longer rule decides.
 CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}
 
-# A sentence ends at a mark before white space, or with its line unless the next goes on in lower case.
-_END = r"[.:;!?]+(?=\s|$)|\n(?![a-z])"
+# Each known sentence has one of these, so other texts needn't be searched.
+_HINT = r"(?i)licen[cs]e|permission|permitted|redistribut|reserved|unencumbered|copyright|free software"
 
 
-def normalised_sentences(text: Column) -> Column:
-    """The sentences of ``text`` as lower-case letters and digits with single spaces."""
-    marked = F.lower(F.regexp_replace(text, F.lit(_END), F.lit("\n\n")))
-    plain = F.regexp_replace(marked, F.lit(r"[^\p{L}\p{N}\n]+|(?<!\n)\n(?!\n)"), F.lit(" "))
-    return F.split(plain, r"\s*\n\s*")
+def normalised(text: str) -> str:
+    """A known sentence as ``normalised_words`` would give it."""
+    return re.sub(r"[\W_]+", " ", text.lower()).strip()
 
 
-def _normalised(sentence: str) -> list[str]:
-    """The sentences of a known text, as ``normalised_sentences`` would cut them."""
-    parts = re.split(r"[.:;!?]+(?=\s|$)", sentence.lower())
-    return [p for p in (re.sub(r"[\W_]+", " ", part).strip() for part in parts) if p]
+def normalised_words(text: Column) -> Column:
+    """``text`` as lower-case runs of letters and digits, each between single spaces."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), F.lit(r"[^\p{L}\p{N}]+"), F.lit(" ")), F.lit(" "))
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``sentences`` (identifiers in text order) and ``licences`` (sorted).
 
-    Both arrays are empty for a text without licence sentences, or a null text.
-    Other columns of ``docs`` are ignored.
+    Both arrays are empty for a text without licence sentences, or a null text. A
+    sentence after "not" doesn't count. Other columns of ``docs`` are ignored.
     """
-    known: dict[str, str] = {}
-    for name, sentence in SENTENCES.items():
-        for nth, part in enumerate(_normalised(sentence)):
-            known[part] = name if nth == 0 else f"{name}+{nth}"
-    lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(known.items())])
-    found = F.filter(normalised_sentences(F.col(text_col)), lambda s: F.array_contains(F.lit(list(known)), F.trim(s)))
-    named = F.transform(F.coalesce(found, F.array().cast("array<string>")), lambda s: lookup[F.trim(s)])
-    rows = docs.select(F.col(id_col), named.alias("parts"))
-    # A sentence that is cut into parts counts by its first part.
-    rows = rows.withColumn("sentences", F.filter("parts", lambda s: ~s.contains("+"))).drop("parts")
+    # Where one sentence begins with another, the longer one counts.
+    known = sorted(((normalised(text), name) for name, text in SENTENCES.items()), key=lambda k: -len(k[0]))
+    any_known = f"(?<= )(?<! not )(?:{'|'.join(text for text, _ in known)})(?= )"
+    none = F.array().cast("array<string>")
+    found = F.when(F.col(text_col).rlike(_HINT), F.regexp_extract_all(
+        normalised_words(F.col(text_col)), F.lit(any_known), F.lit(0)))
+
+    def name_of(match: Column) -> Column:
+        return reduce(lambda others, k: F.when(match == k[0], F.lit(k[1])).otherwise(others), known[::-1], F.lit(None))
+
+    rows = docs.select(F.col(id_col), F.coalesce(F.transform(found, name_of), none).alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     rules = [F.when(line.contains(f" {' '.join(rule)} "), F.lit(licence)) for licence, rule in RULES]
     licences = F.array_sort(F.array_distinct(F.array_compact(F.array(*rules))))
