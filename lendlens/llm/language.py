@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lendlens.llm.extraction import main_text
 from lendlens.sources.tables import stage_table
 
-# Labelled texts that the text model is fitted to at most, about.
-SAMPLE_ROWS = 20_000
+# Labelled texts of each language that the text model is fitted to at most, about.
+TEXTS_PER_LANGUAGE = 2_000
 BINS = 1 << 14  # hashed sequences of three bytes
 # Neighbouring sequences overlap, so a text counts for no more than this many independent ones.
 TEXT_WEIGHT = 30
@@ -44,10 +44,15 @@ def sequence_counts(text: str) -> np.ndarray:
 def text_model(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """The languages of ``texts``, and the logarithm of each bin's share in each (bins x languages).
 
-    Uses a sample of about ``SAMPLE_ROWS`` texts; null texts and languages are left out.
+    Every language counts, however rare. Uses a sample of about ``TEXTS_PER_LANGUAGE``
+    texts of each that has more, else all; null texts and languages are left out.
     """
     rows = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return [], np.empty((BINS, 0))
+    share = F.lit(TEXTS_PER_LANGUAGE) / F.element_at(F.create_map(*[F.lit(x) for s in sizes.items() for x in s]), F.col("lang"))
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -56,9 +61,8 @@ def text_model(texts: DataFrame, text_col: str = "text", lang_col: str = "lang")
                 full = np.flatnonzero(counts)
                 yield pd.DataFrame({"lang": lang, "bin": full, "n": counts[full]})
 
-    found = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
              .mapInPandas(count, "lang string, bin int, n bigint").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(found["lang"].unique())
     counts = np.full((BINS, len(languages)), 0.5)
     np.add.at(counts, (found["bin"].to_numpy(int), np.searchsorted(languages, found["lang"]).astype(int)), found["n"])
     return languages, np.log(counts / counts.sum(axis=0))
