@@ -112,13 +112,17 @@ class Search:
                 self.worst[row] = found[order[-1]]
 
 
-def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """(vec_id, vector): components times ``scale``, rounded down; only vectors that are complete and finite."""
+def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int, **others: str) -> DataFrame:
+    """(vec_id, vector): components times ``scale``, rounded down; only vectors that are complete and finite.
+
+    ``others`` names further columns to keep: ``label="kind"`` keeps ``kind`` as ``label``.
+    """
     x = F.col("v").cast("array<double>")
     finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
-    return (vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v"))
+    kept = [F.col(column).alias(name) for name, column in others.items()]
+    return (vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v"), *kept)
             .where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & F.forall(x, finite))
-            .select("vec_id", F.transform(x, lambda c: F.floor(c * scale)).alias("vector")))
+            .select("vec_id", F.transform(x, lambda c: F.floor(c * scale)).alias("vector"), *others))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_col: str = "vec_id",

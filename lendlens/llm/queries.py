@@ -8,11 +8,13 @@ Each takes ``(spark, tables_dir)`` and reads ``<tables_dir>/<table>.parquet``:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm import (contamination, extraction, language, licences, lines, mixing, near_duplicates, nearest,
-                          passages, quality)
+                          packing, passages, quality)
 from lendlens.sources.tables import table_path
 
 
@@ -84,3 +86,15 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence sentences and licences that every document states."""
     return licences.find_licences(corpus_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document's tokens go in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; by default it is what the environment
+    variable ``TOKENIZER_DIR`` names. Only the driver reads the file.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = packing.token_pieces(corpus_table(spark, tables_dir, "documents"), file.read(), size=2048)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), size=2048)
