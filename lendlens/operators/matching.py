@@ -10,184 +10,62 @@ Each probe's best candidate is the highest-scoring one, ties to the earliest
 candidate (smallest ``first_seq``); a probe whose best score is 0 gets ``''``
 and 0.
 
-No step forms all probe-candidate pairs. The work is two exact stages:
-
-1. **Threshold join.** Every pair that can reach the acceptance threshold
-   shares a token of a short, rarest-first prefix of each id (prefix
-   filtering, Chaudhuri et al., ICDE 2006, over the q-gram count bounds of
-   Gravano et al., VLDB 2001). Tokens are bigrams, or single characters for
-   short ids where the bigram bound is empty; repeated tokens are numbered
-   so the bounds hold for multisets. The prefix tokens of probes and
-   candidates meet in an equi-join, a length filter prunes further, and only
-   the surviving pairs are scored. Any pair at or above the threshold is
-   among them, so accepted matches, and the best match of any probe that has
-   one, are exact.
-2. **Residual search.** A probe without an accepted pair still needs its
-   best candidate. The best score found for it in stage 1 is a lower bound
-   ``s``; a candidate can only reach ``s`` if its length is close enough
-   (the length ratio bounds both measures), so the probe is joined, by an
-   equi-join on candidate length, to the candidates of those lengths only.
-   This stage is exact as well; its cost is the residual probes times the
-   candidates of compatible length, and it is the one part whose cost is not
-   bounded by the threshold.
-
-A floor score (``min_score``, on the 0-100 scale of both measures) raises the
-lower bound of the residual search to at least the floor, which narrows its
-length ranges, and skips it when the floor is not below the threshold. Each
-probe whose best score reaches the floor still gets its exact best candidate;
-the others get ``''`` and 0. (A second prefix-filter join at a low floor was
-tried instead: below about 60 its bounds fall to single characters, which
-nearly every id shares, and it produced more pairs than the length join.)
-
-Bound tables are computed in Python, one row per distinct id length present,
-and are broadcast.
+Candidates are dealt out in shards and probes in blocks of bounded size, by a hash
+of their ids, and every shard meets every block in one task. No part of an id is a
+join key, so a name part that most ids share makes no task larger. A task indexes
+its candidates and looks for each probe's best one among those whose characters
+alone could give a score above the best found so far (see ``TextIndex``); it returns
+one row per probe, so no row is built for a pair. A least score, such as the
+acceptance threshold, rules out most candidates before any score is computed.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import cache
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendlens.functions.similarity import edit_similarity, lcs_length, percent, ratio_from_lcs
-from lendlens.sources.tables import stage_table
+from lendlens.functions import similarity
+from lendlens.functions.similarity import TextIndex, percent
 
 LEVENSHTEIN_THRESHOLD = 75
 RATIO_THRESHOLD = 76
 
-_SEP = "\u0001"
-_EMPTY_TOKEN = "\u0002empty"
+SHARD_ROWS = 8192
+BLOCK_ROWS = 2048
+MIN_BLOCKS = 32
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A similarity measure with an acceptance threshold and its exact pair bounds."""
+    """A similarity measure with an acceptance threshold on the 0-100 scale."""
 
     name: str
     threshold: float
+    scores: similarity.Measure
+    output_type: T.DataType
+    scale: int  # of a score: its highest value
 
-    # ---- pair bounds for pairs that reach the threshold (pure Python, per length pair)
-    def compatible(self, l1: int, l2: int) -> bool:
-        raise NotImplementedError
+    def accepted(self, score: Column, threshold: float | None = None) -> Column:
+        """Whether a score reaches ``threshold``, by default the measure's own."""
+        threshold = self.threshold if threshold is None else threshold
+        return (percent(score) if self.scale == 1 else score) >= F.lit(float(threshold))
 
-    def bigram_bound(self, l1: int, l2: int) -> int:
-        """Fewest bigrams (as a multiset) two such ids share."""
-        raise NotImplementedError
-
-    def char_bound(self, l1: int, l2: int) -> int:
-        """Fewest characters (as a multiset) two such ids share."""
-        raise NotImplementedError
-
-    # ---- Spark expressions
-    def score(self, a: Column, b: Column) -> Column:
-        raise NotImplementedError
-
-    def accepted(self, score: Column) -> Column:
-        raise NotImplementedError
-
-    def length_range(self, length: Column, floor_score: Column, max_len: int) -> tuple[Column, Column]:
-        """Candidate lengths whose length bound can still reach ``floor_score``."""
-        raise NotImplementedError
-
-    def output_type(self) -> T.DataType:
-        raise NotImplementedError
-
-    def floor_value(self, min_score: float) -> float:
-        """A 0-100 floor on this measure's own scale, rounded down so no pair at the floor is lost."""
-        raise NotImplementedError
-
-
-class EditSimilarity(Measure):
-    @cache
-    def _max_edits(self, longest: int) -> int:
-        # score * 100 rounded to 6 places >= t  <=>  d <= longest * (100 - t + 5e-7) / 100
-        slack = Fraction(100) - Fraction(str(self.threshold)) + Fraction(1, 2_000_000)
-        return math.floor(longest * slack / 100)
-
-    def compatible(self, l1, l2):
-        return abs(l1 - l2) <= self._max_edits(max(l1, l2))
-
-    def bigram_bound(self, l1, l2):
-        longest = max(l1, l2)
-        return longest - 1 - 2 * self._max_edits(longest)
-
-    def char_bound(self, l1, l2):
-        longest = max(l1, l2)
-        return longest - self._max_edits(longest)
-
-    def score(self, a, b):
-        return edit_similarity(a, b)
-
-    def accepted(self, score):
-        return percent(score) >= F.lit(float(self.threshold))
-
-    def length_range(self, length, floor_score, max_len):
-        s = F.coalesce(floor_score, F.lit(0.0))
-        lo = F.when(s > 0, F.ceil(s * length - F.lit(1e-9))).otherwise(F.lit(0))
-        hi = F.when(s > 0, F.floor(length / s + F.lit(1e-9))).otherwise(F.lit(max_len))
-        return lo.cast("int"), F.least(hi, F.lit(max_len)).cast("int")
-
-    def output_type(self):
-        return T.DoubleType()
-
-    def floor_value(self, min_score):
-        return min_score / 100 - 1e-8
-
-
-class SubsequenceRatio(Measure):
-    @cache
-    def _min_lcs(self, total: int) -> int:
-        if total == 0:
-            return 0
-        # Rounding gains half a point at most, so no smaller length can reach the threshold.
-        lcs = max(0, math.ceil((Fraction(str(self.threshold)) - Fraction(1, 2)) * total / 200))
-        while round(Fraction(200 * lcs, total)) < self.threshold:
-            lcs += 1
-        return lcs
-
-    def compatible(self, l1, l2):
-        return min(l1, l2) >= self._min_lcs(l1 + l2)
-
-    def bigram_bound(self, l1, l2):
-        # Deleting len_a - L characters from a destroys at most two of its bigrams each,
-        # inserting len_b - L breaks at most one each: shared >= 3L - len_a - len_b - 1.
-        return 3 * self._min_lcs(l1 + l2) - (l1 + l2) - 1
-
-    def char_bound(self, l1, l2):
-        return self._min_lcs(l1 + l2)
-
-    def score(self, a, b):
-        return ratio_from_lcs(lcs_length(a, b), F.length(a), F.length(b))
-
-    def accepted(self, score):
-        # Scores are whole numbers, so ``score >= t`` is ``score >= ceil(t)``.
-        return score >= F.lit(math.ceil(self.threshold))
-
-    def length_range(self, length, floor_score, max_len):
-        # bround(200 * min / total) >= s needs 200 * min / total >= s - 0.5; one length of margin.
-        s = F.coalesce(floor_score, F.lit(0)).cast("double") - F.lit(0.5)
-        lo = F.when(s > 0, F.floor(s * length / (F.lit(200.0) - s)) - 1).otherwise(F.lit(0))
-        hi = F.when(s > 0, F.ceil(length * (F.lit(200.0) - s) / s) + 1).otherwise(F.lit(max_len))
-        return F.greatest(lo, F.lit(0)).cast("int"), F.least(hi, F.lit(max_len)).cast("int")
-
-    def output_type(self):
-        return T.IntegerType()
-
-    def floor_value(self, min_score):
-        return float(min_score)
+    def least_score(self, threshold: float) -> float:
+        """``threshold`` on the measure's own scale, less what rounding to 6 places can add."""
+        return (threshold - 1e-6) * self.scale / 100
 
 
 def levenshtein_measure(threshold: float = LEVENSHTEIN_THRESHOLD) -> Measure:
-    return EditSimilarity("levenshtein", threshold)
+    return Measure("levenshtein", threshold, similarity.EDIT_SIMILARITY, T.DoubleType(), 1)
 
 
-def ratio_measure(threshold: int = RATIO_THRESHOLD) -> Measure:
-    return SubsequenceRatio("ratio", threshold)
+def ratio_measure(threshold: float = RATIO_THRESHOLD) -> Measure:
+    return Measure("ratio", threshold, similarity.SUBSEQUENCE_RATIO, T.IntegerType(), 100)
 
 
 # ---------------------------------------------------------------- sides
@@ -198,189 +76,62 @@ def match_sides(dimension: DataFrame) -> DataFrame:
     return dimension.select("app_id", side.alias("side"), "first_seq")
 
 
-def _side(dimension: DataFrame, probe: bool) -> DataFrame:
-    cond = F.col("category").isNull() if probe else F.col("category").isNotNull()
-    return (dimension.filter(cond & F.col("app_id").isNotNull())
-            .select("app_id", "first_seq", F.length("app_id").alias("len")))
-
-
-# ---------------------------------------------------------------- stage 1: threshold join
-
-def bound_table(spark: SparkSession, measure: Measure, lengths: list[int]) -> DataFrame:
-    """Per id length present: compatible partner lengths and the prefix sizes of both token kinds.
-
-    Bounds are minimised over the partner lengths that actually occur, which is
-    all the prefix-filter lemma needs, so the table has one row per distinct
-    length (not per possible length) and its bounds are as tight as the data allows.
-    """
-    present = sorted(set(lengths))
-    partners = {l: [o for o in present if measure.compatible(l, o)] for l in present}
-    t2 = {l: min((measure.bigram_bound(l, o) for o in partners[l]), default=0) for l in present}
-    t1 = {l: min((measure.char_bound(l, o) for o in partners[l]), default=0) for l in present}
-    bigrams = {l: l >= 2 and t2[l] >= 1 for l in present}
-    out = []
-    for l in present:
-        need_chars = l >= 1 and (not bigrams[l] or any(not bigrams[o] for o in partners[l]))
-        p2 = (l - 1) - t2[l] + 1 if bigrams[l] else 0
-        p1 = l - t1[l] + 1 if need_chars and t1[l] >= 1 else 0
-        out.append((l, min(partners[l], default=0), max(partners[l], default=-1), int(p2), int(p1)))
-    return spark.createDataFrame(out, "len int, lo int, hi int, prefix2 int, prefix1 int")
-
-
-def _numbered(tokens: Column, kind: str) -> Column:
-    """Tokens made unique within an id by their occurrence number, tagged with their kind."""
-    return F.transform(tokens, lambda x, i: F.concat_ws(
-        _SEP, F.lit(kind), x, F.size(F.filter(F.slice(tokens, 1, i + 1), lambda y: y == x)).cast("string")))
-
-
-def _tokens(side: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Every (id, kind, token) an id can take part in, before prefix selection."""
-    with_bounds = side.join(F.broadcast(bounds.select("len", "prefix2", "prefix1")), "len")
-    ident, length = F.col("app_id"), F.col("len")
-    bigrams = F.when(length >= 2, F.transform(F.sequence(F.lit(1), length - 1), lambda i: F.substring(ident, i, 2)))
-    chars = F.when(length >= 1, F.transform(F.sequence(F.lit(1), length), lambda i: F.substring(ident, i, 1)))
-    toks = F.concat(
-        F.when(F.col("prefix2") > 0, _numbered(bigrams, "2")).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("prefix1") > 0, _numbered(chars, "1")).otherwise(F.array().cast("array<string>")),
-        F.when(length == 0, F.array(F.lit(_EMPTY_TOKEN))).otherwise(F.array().cast("array<string>")))
-    return with_bounds.select("app_id", "len", "prefix2", "prefix1", F.explode(toks).alias("token"))
-
-
-def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
-    """Keep each id's rarest tokens of each kind, as many as its prefix size."""
-    kind = F.substring("token", 1, 1)
-    ranked = tokens.join(freq, "token").withColumn("_kind", kind)
-    order = Window.partitionBy("app_id", "_kind").orderBy("freq", "token")
-    limit = F.when(F.col("_kind") == "2", F.col("prefix2")).when(F.col("_kind") == "1", F.col("prefix1")) \
-        .otherwise(F.lit(1))
-    return (ranked.withColumn("_r", F.row_number().over(order))
-            .filter(F.col("_r") <= limit).select("app_id", "len", "token"))
-
-
-def candidate_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, lengths: list[int]) -> DataFrame:
-    """Distinct (probe, candidate) pairs that share a prefix token and pass the length filter.
-
-    Contains every pair whose score reaches the measure's threshold (and others).
-    """
-    spark = probes.sparkSession
-    bounds = bound_table(spark, measure, lengths)
-    p_tok = _tokens(probes, bounds)
-    c_tok = _tokens(candidates, bounds)
-    freq = (p_tok.select("token").unionByName(c_tok.select("token"))
-            .groupBy("token").agg(F.count(F.lit(1)).alias("freq")))
-    p_pre = _prefixes(p_tok, freq).withColumnRenamed("app_id", "p_id").withColumnRenamed("len", "p_len")
-    c_pre = _prefixes(c_tok, freq).withColumnRenamed("app_id", "c_id").withColumnRenamed("len", "c_len")
-    ranges = F.broadcast(bounds.select(F.col("len").alias("p_len"), "lo", "hi"))
-    # A few MB of tokens grow to millions of pairs, so the number of tasks is set here: adaptive
-    # execution would merge them by the size of their input.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    return (p_pre.repartition(tasks, "token").join(c_pre.repartition(tasks, "token"), "token").join(ranges, "p_len")
-            .filter((F.col("c_len") >= F.col("lo")) & (F.col("c_len") <= F.col("hi")))
-            .select("p_id", "c_id").distinct().repartition(tasks, "p_id"))
-
-
-def _scored(pairs: DataFrame, candidates: DataFrame, measure: Measure) -> DataFrame:
-    """Pairs with the candidate's ``first_seq`` and the exact ``similarity``."""
-    cands = candidates.select(F.col("app_id").alias("c_id"), F.col("first_seq").alias("c_seq"))
-    return (pairs.join(cands, "c_id")
-            .withColumn("similarity", measure.score(F.col("p_id"), F.col("c_id"))))
-
-
-def threshold_pairs(probes: DataFrame, candidates: DataFrame, measure: Measure, lengths: list[int]) -> DataFrame:
-    """Scored candidate pairs: every pair whose score reaches the threshold is among them."""
-    return _scored(candidate_pairs(probes, candidates, measure, lengths), candidates, measure)
-
-
-def _best_key() -> Column:
-    """Ordering of a probe's pairs: highest score first, ties to the smallest ``first_seq``."""
-    return F.struct((-F.col("similarity")).alias("neg"), "c_seq", "c_id", "similarity")
-
-
-def _best(scored: DataFrame) -> DataFrame:
-    """Per probe: highest score, ties to the candidate with the smallest ``first_seq``."""
-    return (scored.groupBy("p_id").agg(F.min(_best_key()).alias("_b"))
-            .select("p_id", F.col("_b.c_id").alias("c_id"), F.col("_b.similarity").alias("similarity")))
-
-
-def id_lengths(*sides: DataFrame) -> list[int]:
-    """The distinct id lengths of the given sides: a short list, bounded by the longest id."""
-    both = sides[0].select("len")
-    for side in sides[1:]:
-        both = both.unionByName(side.select("len"))
-    return sorted(r[0] for r in both.distinct().collect()) or [0]
+# ---------------------------------------------------------------- search
+
+def _nearest(dimension: DataFrame, measure: Measure, threshold: float) -> DataFrame:
+    """(app_id, matched_app_id, similarity): each probe's best candidate, if its score is positive and
+    at least about ``threshold``."""
+    spark, named = dimension.sparkSession, dimension.filter(F.col("app_id").isNotNull())
+    sizes = named.agg(F.count_if(F.col("category").isNull()), F.count("category")).first()
+    shards = max(1, math.ceil(sizes[1] / SHARD_ROWS))
+    blocks = max(math.ceil(sizes[0] / BLOCK_ROWS), math.ceil(MIN_BLOCKS / shards))
+    # The ids are small and the search is not: the number of tasks follows the work, not the bytes.
+    tasks = min(shards * blocks, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * MIN_BLOCKS))
+
+    def dealt(side: Column, own: str, count: int, other: str, others: int) -> DataFrame:
+        rows = named.filter(side).select(
+            "app_id", "first_seq", F.pmod(F.xxhash64("app_id"), F.lit(count)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+        return rows.repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+    least = measure.least_score(threshold)
+
+    def search(probes: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        candidates = candidates.sort_values(["first_seq", "app_id"])
+        ids, seqs = candidates["app_id"].tolist(), candidates["first_seq"].tolist()
+        index, found = TextIndex(ids), []
+        for probe in probes["app_id"]:
+            if best := index.best_match(probe, measure.scores, least):
+                found.append((probe, ids[best[0]], seqs[best[0]], best[1]))
+        return pd.DataFrame(found, columns=["app_id", "matched_app_id", "matched_seq", "similarity"])
+
+    probes = dealt(F.col("category").isNull(), "block", blocks, "shard", shards)
+    candidates = dealt(F.col("category").isNotNull(), "shard", shards, "block", blocks)
+    found = probes.cogroup(candidates).applyInPandas(
+        search, "app_id string, matched_app_id string, matched_seq bigint, similarity double")
+    first = F.min(F.struct((-F.col("similarity")).alias("order"), "matched_seq", "matched_app_id", "similarity"))
+    return found.groupBy("app_id").agg(first.alias("best")).select(
+        "app_id", "best.matched_app_id", F.col("best.similarity").cast(measure.output_type).alias("similarity"))
 
 
 def accepted_matches(dimension: DataFrame, measure: Measure) -> DataFrame:
     """Each probe with a candidate at or above the threshold, and its best candidate."""
-    probes, candidates = _side(dimension, True), _side(dimension, False)
-    scored = threshold_pairs(probes, candidates, measure, id_lengths(probes, candidates))
-    # The test stands in the aggregate: as a filter, Spark would push it, and the score with it, below the join.
-    accepted = F.min(F.when(measure.accepted(F.col("similarity")), _best_key()))
-    best = scored.groupBy("p_id").agg(accepted.alias("_b")).filter(F.col("_b").isNotNull())
-    return best.select(F.col("p_id").alias("app_id"), F.col("_b.c_id").alias("matched_app_id"),
-                       F.col("_b.similarity").cast(measure.output_type()).alias("similarity"))
-
-
-# ---------------------------------------------------------------- stage 2: residual search
-
-def with_threshold(measure: Measure, threshold: float) -> Measure:
-    """The same measure with another acceptance threshold (and so other pair bounds)."""
-    return type(measure)(measure.name, threshold)
+    return _nearest(dimension, measure, measure.threshold).filter(measure.accepted(F.col("similarity")))
 
 
 def best_matches(dimension: DataFrame, measure: Measure, min_score: float | None = None) -> DataFrame:
     """The best candidate of every probe ('' and 0 when nothing scores above 0).
 
     With ``min_score`` (0-100 scale), a probe whose best score is below it gets
-    '' and 0 as well; the residual search then only visits candidate lengths
-    that can reach the floor, and is skipped when the floor is not below the
-    acceptance threshold.
+    '' and 0 as well, which rules out more candidates without a comparison.
     """
-    floored = min_score is not None and min_score > 0
-    spark = dimension.sparkSession
-    probes, candidates = _side(dimension, True), _side(dimension, False)
-    lengths = id_lengths(probes, candidates)
-    max_len = max(lengths)
-    scored = threshold_pairs(probes, candidates, measure, lengths)
-    # One aggregate gives each probe's best accepted pair and a lower bound of its best score.
-    per_probe = scored.groupBy("p_id").agg(
-        F.min(F.when(measure.accepted(F.col("similarity")), _best_key())).alias("_b"),
-        F.max("similarity").alias("floor_score"))
-    per_probe = stage_table(spark, per_probe, f"{measure.name}_stage1_per_probe")
-    accepted = (per_probe.filter(F.col("_b").isNotNull())
-                .select("p_id", F.col("_b.c_id").alias("c_id"), F.col("_b.similarity").alias("similarity")))
-
-    keep = with_threshold(measure, min_score).accepted(F.col("similarity")) if floored else F.lit(True)
-    if floored and min_score >= measure.threshold:
-        return _every_probe(probes, accepted, measure, keep)
-
-    residual = (probes.withColumnRenamed("app_id", "p_id")
-                .join(accepted.select("p_id"), "p_id", "left_anti")
-                .join(per_probe.select("p_id", "floor_score"), "p_id", "left"))
-    floor = F.col("floor_score")
-    if floored:
-        floor = F.greatest(F.coalesce(floor, F.lit(0)).cast("double"), F.lit(measure.floor_value(min_score)))
-    lo, hi = measure.length_range(F.col("len"), floor, max_len)
-    # The candidate lengths that occur, as a literal array (one entry per distinct length).
-    present = F.array(*[F.lit(n) for n in id_lengths(candidates)])
-    in_range = F.filter(present, lambda n: (n >= lo) & (n <= hi))
-    wanted = residual.select("p_id", "floor_score", F.explode(in_range).alias("c_len"))
-    cands = candidates.select(F.col("app_id").alias("c_id"), F.col("len").alias("c_len"))
-    pairs = wanted.join(cands, "c_len").select("p_id", "c_id")
-    residual_best = _best(_scored(pairs, candidates, measure))
-
-    return _every_probe(probes, accepted.unionByName(residual_best), measure, keep)
-
-
-def _every_probe(probes: DataFrame, best: DataFrame, measure: Measure, keep: Column) -> DataFrame:
-    """Every probe with its best (``p_id``, ``c_id``, ``similarity``) row, or '' and 0 where there is
-    none, the score is 0, or ``keep`` is false."""
-    out = probes.select(F.col("app_id").alias("p_id")).join(best, "p_id", "left")
-    positive = (F.coalesce(F.col("similarity"), F.lit(0)) > 0) & F.coalesce(keep, F.lit(False))
-    return out.select(
-        F.col("p_id").alias("app_id"),
-        F.when(positive, F.col("c_id")).otherwise(F.lit("")).alias("matched_app_id"),
-        F.when(positive, F.col("similarity")).otherwise(F.lit(0)).cast(measure.output_type()).alias("similarity"))
+    best = _nearest(dimension, measure, min_score or 0)
+    if min_score:
+        best = best.filter(measure.accepted(F.col("similarity"), min_score))
+    probes = dimension.filter(F.col("category").isNull() & F.col("app_id").isNotNull()).select("app_id")
+    return probes.join(best, "app_id", "left").select(
+        "app_id", F.coalesce("matched_app_id", F.lit("")).alias("matched_app_id"),
+        F.coalesce("similarity", F.lit(0).cast(measure.output_type)).alias("similarity"))
 
 
 # ---------------------------------------------------------------- reports

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import random
-from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lendlens.functions.similarity import edit_similarity, lcs_lengths, subsequence_ratio
+from lendlens.functions import similarity
+from lendlens.functions.similarity import EDIT_SIMILARITY, SUBSEQUENCE_RATIO, TextIndex
 from lendlens.operators import matching as M
 from lendlens.plans import installs as PI
 from lendlens.plans import matching as P
@@ -47,10 +48,24 @@ def ratio_score(a, b):
     return 100 if s == 0 else int(round(200 * dp_lcs(a, b) / s))
 
 
-@given(st.text(alphabet="abc.x中", max_size=70), st.text(alphabet="abc.x中", max_size=70))
+def all_scores(measure, text, texts):
+    index = TextIndex(texts)
+    rows = np.argsort(-index.lengths, kind="stable")
+    scores = np.zeros(len(texts))
+    scores[rows] = measure.score(measure.shared(index, text, rows), len(text), index.lengths[rows])
+    bounds = measure.score(index.in_common(text), len(text), index.lengths)
+    assert (scores <= bounds).all()
+    return scores.tolist()
+
+
+some_text = st.text(alphabet="abc.x中", max_size=70)
+
+
+@given(some_text, st.lists(some_text, min_size=1, max_size=5))
 @settings(max_examples=300, deadline=None)
-def test_lcs_lengths_equal_dynamic_program(a, b):
-    assert lcs_lengths([a, b, "", a], [b, b, a, ""]).tolist() == [dp_lcs(a, b), len(b), 0, 0]
+def test_scores_equal_dynamic_program(text, texts):
+    assert all_scores(EDIT_SIMILARITY, text, texts) == [lev_score(text, t) for t in texts]
+    assert all_scores(SUBSEQUENCE_RATIO, text, texts) == [ratio_score(text, t) for t in texts]
 
 
 # Made-up id pairs with hand-computed scores: (a, b, edit similarity x 100, ratio).
@@ -64,11 +79,10 @@ CASES = [
 ]
 
 
-def test_scores_of_worked_pairs(spark):
-    df = spark.createDataFrame([(a, b) for a, b, _, _ in CASES], "a string, b string")
-    rows = df.select(M.percent(edit_similarity(F.col("a"), F.col("b"))).alias("lev"),
-                     subsequence_ratio(F.col("a"), F.col("b")).alias("ratio")).collect()
-    assert [(r.lev, r.ratio) for r in rows] == [(lev, ratio) for _, _, lev, ratio in CASES]
+def test_scores_of_worked_pairs():
+    for a, b, lev, ratio in CASES:
+        assert [round(100 * x, 6) for x in all_scores(EDIT_SIMILARITY, a, [b])] == [lev]
+        assert all_scores(SUBSEQUENCE_RATIO, a, [b]) == [ratio]
 
 
 def _brute(dimension_rows, measure_name):
@@ -165,8 +179,11 @@ def _mutate(rng, s):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_threshold_join_misses_no_pair(spark, seed):
-    """Every pair at or above the threshold survives the blocking, short and empty ids included."""
+def test_matches_of_random_ids(spark, monkeypatch, seed):
+    """Accepted and best matches equal brute force, in one task or many, short and empty ids included."""
+    if seed > 1:
+        monkeypatch.setattr(M, "SHARD_ROWS", 7)
+        monkeypatch.setattr(M, "BLOCK_ROWS", 11)
     rng = random.Random(seed)
     base = ["".join(rng.choice("abcdefgh.") for _ in range(rng.randrange(0, 14))) for _ in range(40)]
     cands = list(dict.fromkeys(base))
@@ -177,10 +194,8 @@ def test_threshold_join_misses_no_pair(spark, seed):
     dim = spark.createDataFrame(rows, "app_id string, category string, first_seq long")
     for measure, score, ok in ((M.levenshtein_measure(), lev_score, lambda s: round(s * 100, 6) >= 75),
                                (M.ratio_measure(), ratio_score, lambda s: s >= 76)):
-        pr, ca = M._side(dim, True), M._side(dim, False)
-        got = {(r.p_id, r.c_id) for r in M.candidate_pairs(pr, ca, measure, M.id_lengths(pr, ca)).collect()}
-        want = {(p, c) for p in probes for c in cands if ok(score(p, c))}
-        assert want <= got, (measure.name, sorted(want - got)[:5])
+        accepted = {r.app_id: r.matched_app_id for r in M.accepted_matches(dim, measure).collect()}
+        assert accepted == {p: max(cands, key=lambda c: score(p, c)) for p in probes if any(ok(score(p, c)) for c in cands)}
         best = {r.app_id: (r.matched_app_id, r.similarity) for r in M.best_matches(dim, measure).collect()}
         for p in probes:
             top = max((score(p, c) for c in cands), default=0)
@@ -259,18 +274,46 @@ def test_top_matches_and_propagation(spark, sf001, dimension_rows):
 ids = st.text(alphabet="ab.1中", min_size=0, max_size=12)
 
 
-@given(st.lists(ids, min_size=1, max_size=12, unique=True), st.lists(ids, min_size=1, max_size=12, unique=True))
-@settings(max_examples=8, deadline=None)
-def test_blocking_is_exact_on_random_ids(spark, cands, probes):
-    probes = [p for p in probes if p not in cands] or ["zz"]
-    rows = [(c, "X", i) for i, c in enumerate(cands)] + [(p, None, 100 + i) for i, p in enumerate(probes)]
+@given(st.lists(ids, min_size=1, max_size=12, unique=True), ids)
+@settings(max_examples=200, deadline=None)
+def test_best_match_in_blocks_equals_comparison_of_all(texts, text):
+    for measure, score in ((EDIT_SIMILARITY, lev_score), (SUBSEQUENCE_RATIO, ratio_score)):
+        best = max(range(len(texts)), key=lambda i: score(text, texts[i]))
+        top = score(text, texts[best])
+        for least in (0, top, top * 0.7, top * 1.01 + 0.01):
+            want = (best, top) if top > 0 and top >= least else None
+            assert TextIndex(texts).best_match(text, measure, least) == want
+
+
+def test_a_name_part_that_most_ids_share(spark, monkeypatch):
+    """Matches equal brute force, and no task gets far more ids than others."""
+    monkeypatch.setattr(M, "SHARD_ROWS", 100)
+    monkeypatch.setattr(M, "BLOCK_ROWS", 100)
+    rng = random.Random(9)
+    names = list(dict.fromkeys("com.common." + "".join(rng.choices("abcd", k=rng.randrange(3, 9))) for _ in range(900)))
+    rows = [(name, "X" if i % 2 else None, i) for i, name in enumerate(names)]
     dim = spark.createDataFrame(rows, "app_id string, category string, first_seq long")
-    pr, ca = M._side(dim, True), M._side(dim, False)
-    for measure, score, ok in ((M.levenshtein_measure(), lev_score, lambda s: round(s * 100, 6) >= 75),
-                               (M.ratio_measure(), ratio_score, lambda s: s >= 76)):
-        got = {(r.p_id, r.c_id) for r in M.candidate_pairs(pr, ca, measure, M.id_lengths(pr, ca)).collect()}
-        want = {(p, c) for p in probes for c in cands if ok(score(p, c))}
-        assert want <= got, (measure.name, sorted(want - got)[:3])
+    found = {r.app_id: r.matched_app_id for r in M.best_matches(dim, M.ratio_measure()).collect()}
+    assert found == {p: max(names[1::2], key=lambda c: ratio_score(p, c)) for p in names[::2]}
+    shards = -(-len(names[1::2]) // 100)
+    sizes = [r[1] for r in dim.where("category is not null").groupBy(F.pmod(F.xxhash64("app_id"), F.lit(shards))).count()
+             .collect()]
+    assert len(sizes) == shards and max(sizes) < 2 * min(sizes)
+
+
+def test_few_scores_are_computed(dimension_rows, monkeypatch):
+    probes = [r.app_id for r in dimension_rows if r.category is None]
+    index = TextIndex([r.app_id for r in dimension_rows if r.category is not None])
+    computed = []
+
+    def counted(index, text, rows):
+        computed.append(len(rows))
+        return SUBSEQUENCE_RATIO.shared(index, text, rows)
+
+    monkeypatch.setattr(similarity, "BLOCK", 16)
+    for probe in probes:
+        index.best_match(probe, similarity.Measure(SUBSEQUENCE_RATIO.score, counted), 0)
+    assert sum(computed) < len(probes) * len(index.lengths) / 4
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -301,15 +344,9 @@ def test_reports_read_published_matches(spark, sf0001, tmp_path):
         assert sorted(read.collect()) == sorted(computed.collect()), report.__name__
 
 
-def test_subsequence_lengths_of_very_long_and_short_texts_together():
+def test_scores_of_very_long_and_short_texts_together():
     rng = random.Random(5)
-    texts = ["".join(rng.choices("abc界", k=n)) for n in (700, 300, 1, 0, 65, 64, 20)]
-    pairs = [(a, b) for a in texts for b in texts]
-    assert lcs_lengths(*map(list, zip(*pairs))).tolist() == [dp_lcs(a, b) for a, b in pairs]
-
-
-def test_bounds_of_many_lengths_are_quick_and_least():
-    measure = M.ratio_measure()
-    for total in range(1, 600):
-        least = measure._min_lcs(total)
-        assert round(Fraction(200 * least, total)) >= 76 > round(Fraction(200 * (least - 1), total))
+    texts = ["".join(rng.choices("abc界", k=n)) for n in (700, 300, 1, 0, 65, 64, 63, 20)]
+    for text in texts:
+        assert all_scores(EDIT_SIMILARITY, text, texts) == [lev_score(text, t) for t in texts]
+        assert all_scores(SUBSEQUENCE_RATIO, text, texts) == [ratio_score(text, t) for t in texts]
