@@ -46,7 +46,7 @@ def category_from_file_name(file_name):
 
 def _field(record, key: str):
     pattern = rf"(?dm)^{key} : ([^\n]*)"
-    value = F.regexp_replace(F.regexp_extract(record, pattern, 1), r"\r$", "")
+    value = F.regexp_replace(F.regexp_extract(record, pattern, 1), r"\r\z", "")
     return F.when(record.rlike(rf"(?dm)^{key} : "), value)
 
 

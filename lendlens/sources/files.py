@@ -16,20 +16,38 @@ from pyspark.sql import types as T
 
 from lendlens.functions.dates import parse_date_columns
 from lendlens.operators.ordering import with_sequence
-from lendlens.sources.tables import APP_INSTALLS, LOAN_ORDERS, stage_table
+from lendlens.sources.records import csv_records
+from lendlens.sources.tables import APP_INSTALLS, LOAN_ORDERS
 
 # Cell texts that mean "missing" in the exported files.
 NULL_TOKENS = ("", "NULL", "NA")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# Rows are numbered by their file and their place in it, which is below 2^FILE_BITS.
+FILE_BITS = 43
 
-def _read_text(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
-    """The columns of ``schema`` as text; quoted cells may hold line breaks, and quotes doubled."""
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    reader = (spark.read.schema(text).option("header", "true").option("nullValue", "NULL").option("emptyValue", "")
-              .option("mode", "FAILFAST").option("multiLine", "true").option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-    return reader.options(**options).csv(path)
+
+# Quotes within a quoted cell are doubled; an empty cell is missing, a quoted empty one is not.
+CSV_OPTIONS = {"nullValue": "NULL", "emptyValue": "", "mode": "FAILFAST", "multiLine": "true", "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _cells(record: str, names: Sequence[str]) -> Column:
+    """A CSV record as a struct of texts called ``names``."""
+    return F.from_csv(record, ", ".join(f"`{name}` string" for name in names), CSV_OPTIONS)
+
+
+def _read_text(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*",
+               check_header: bool = False) -> DataFrame:
+    """The columns of ``schema`` as text, by position; with ``check_header``, each file's header must name them."""
+    names = schema.fieldNames()
+    rows = csv_records(spark, path, glob).select("file", "number", _cells("record", names).alias("cells"))
+    is_header = F.col("number") == 0
+    if check_header:
+        known = F.array("cells.*") == F.array(*map(F.lit, names))
+        is_header = F.when(is_header & ~known, F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file")))
+                           ).otherwise(is_header)
+    return rows.filter(~is_header).select("cells.*")
 
 
 def _typed(df: DataFrame, schema: T.StructType, tokens: Sequence[str], timestamp_format: str) -> DataFrame:
@@ -58,8 +76,7 @@ def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType,
     columns are in another order fails instead of silently swapping values;
     read such layouts separately and stack them with ``unionByName``.
     """
-    text = _read_text(spark, folder, schema, enforceSchema="false", pathGlobFilter="*.csv")
-    return _typed(text, schema, null_tokens, timestamp_format)
+    return _typed(_read_text(spark, folder, schema, "*.csv", check_header=True), schema, null_tokens, timestamp_format)
 
 
 def rows_by_header(spark: SparkSession, path: str, names: Sequence[str], number: str = "row_seq") -> DataFrame:
@@ -68,25 +85,20 @@ def rows_by_header(spark: SparkSession, path: str, names: Sequence[str], number:
     ``number`` is added unless it is among the names: unique and ascending by
     file name, then by position in the file. A file whose header doesn't hold
     exactly ``names``, in any order, fails the job.
-
-    The files are parsed once and staged, headers as rows among the others. A file is
-    read by one task, so the distance from its header is a row's position in it.
     """
-    cells = [f"cell_{i}" for i in range(len(names))]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cells])
-    rows = stage_table(spark, _read_text(spark, path, schema, header="false", pathGlobFilter="*.csv").select(
-        *cells, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("at")), "csv_rows")
-    is_header = F.sort_array(F.array(*cells)) == F.sort_array(F.array(*map(F.lit, names)))
-    headers = with_sequence(rows.filter(is_header).select("file", "file_name", F.col("at").alias("top"),
-                                                          F.array(*cells).alias("header")), ["file_name", "file"], "nth")
-    found = rows.drop("file_name").join(headers.drop("file_name"), "file", "left")
-    known = F.when(F.col("header").isNull(), F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file")))
-                   ).otherwise(F.col("at") != F.col("top"))
-    columns = [F.element_at(F.array(*cells), F.array_position("header", F.lit(n)).cast("int")).alias(n) for n in names]
+    cells = _cells("record", [f"cell_{i}" for i in range(len(names))])
+    rows = csv_records(spark, path, "*.csv").select("file", "file_name", "number", cells.alias("cells")).select(
+        "file", "file_name", F.col("number").alias("at"), F.array("cells.*").alias("cells"))
+    headers = with_sequence(rows.filter("at = 0").select("file", "file_name", F.col("cells").alias("header")),
+                            ["file_name", "file"], "nth")
+    found = rows.filter("at > 0").drop("file_name").join(headers.drop("file_name"), "file", "left")
+    known = F.sort_array("header") == F.sort_array(F.array(*map(F.lit, names)))
+    place = F.when(known, F.array_position("header", F.lit(names[0]))).otherwise(
+        F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file"))))
+    columns = [F.element_at("cells", F.array_position("header", F.lit(n)).cast("int")).alias(n) for n in names]
     if number not in names:
-        columns.append((F.shiftleft(F.col("nth") - 1, 33) + F.col("at") - F.col("top")).cast("string").alias(number))
-    return found.filter(known).select(*columns)
+        columns.append((F.shiftleft(F.col("nth") - 1, FILE_BITS) + F.col("at")).cast("string").alias(number))
+    return found.filter(place > 0).select(*columns)
 
 
 def read_install_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,3 +104,10 @@ def test_crawl_folder_reads_file_names_and_skips_other_files(spark, tmp_path):
     rows = S.parse_crawl_dumps(files).orderBy("category", "position").collect()
     assert [(r.category, r.position, r.app_id) for r in rows] == [
         ("A+B", 1, "x.y"), ("GAME_CASINO", 1, "com.lucky.spin"), ("GAME_CASINO", 2, "com.card.night")]
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    """A made-up dump whose lines end in one and in two carriage returns."""
+    dump = spark.createDataFrame([("GAME.txt", "title : a\r\nappId : x\r\r\ntitle : b\r\r")], "file_name string, content string")
+    rows = S.parse_crawl_dumps(dump).orderBy("position").collect()
+    assert [(r.title, r.app_id) for r in rows] == [("a", "x\r"), ("b\r", None)]

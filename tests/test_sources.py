@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import types as T
 
 from lendlens.sources import files as FS
+from lendlens.sources.records import _numbered_lines
 from lendlens.sources.tables import RISK_PATCH, SCHEMAS, load_table, read_table, stage_table, write_table
 
 # Made-up patch rows in the export's style: NULL for missing, six-decimal scores, quoted times.
@@ -41,7 +43,7 @@ def test_csv_folder_scan_rejects_reordered_columns(spark, tmp_path):
     folder.mkdir()
     lines = PATCH_CSV.splitlines()
     (folder / "a.csv").write_text("provider,user_id,score,status,rank,create_time\n" + "\n".join(lines[1:]))
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(Exception, match="unexpected header"):
         FS.csv_folder_scan(spark, str(folder), RISK_PATCH).collect()
 
 
@@ -139,6 +141,28 @@ def test_install_log_matches_columns_by_header_and_keeps_texts(spark, tmp_path):
     assert [str(r.create_time) for r in rows] == ["None", "None", "2023-01-02 03:04:05.000006"]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_is_read_by_many_tasks(spark, tmp_path, line_end):
+    """Blocks that begin inside quoted cells give the same rows as one reader of the whole file."""
+    # Made-up cells with quotes, commas, blank lines and line breaks, some longer than a block.
+    texts = ['plain', 'a "b", c', f'x{line_end}y', line_end * 3, '"', f'"{line_end}",1,2{line_end}"', ' end ', "é" * 9,
+             "long\n" * 400]
+    rows = [(str(i), texts[i * 7 % len(texts)] if i % 50 else texts[-1], str(i % 3)) for i in range(900)]
+    path = tmp_path / "large.csv"
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "text", "more"), *rows])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "text", "more")])
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert _numbered_lines(spark, str(path), "*").select("block").distinct().count() > 50
+        assert sorted(map(tuple, FS.csv_scan(spark, str(path), schema, ()).collect())) == sorted(rows)
+        numbered = FS.rows_by_header(spark, str(path), ["text", "more", "id"]).collect()
+        assert [r.id for r in sorted(numbered, key=lambda r: int(r.row_seq))] == [r[0] for r in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_install_log_with_an_unknown_header_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("user,package_id,name,create_time\n2,y,b,NULL\n")
     with pytest.raises(Exception, match="unexpected header"):
