@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lendlens.operators.loans import overdue_days
@@ -30,21 +30,23 @@ UNCATEGORISED = "UNCATEGORISED"
 LOAN_APP = "LOAN_APP"
 
 
-def _day(value: str | dt.date) -> Column:
+def day_column(value: str | dt.date) -> Column:
     return F.lit(dt.date.fromisoformat(value) if isinstance(value, str) else value)
 
 
-def _money(amount: str) -> Column:
+def money_or_zero(amount: str) -> Column:
     return F.coalesce(F.col(amount), F.lit(0).cast("decimal(18,2)"))
 
 
-def _latest(when: Column | None = None) -> Column:
+def latest_order(when: Column | None = None) -> Column:
     """The latest order of a group (latest date, then largest ``row_seq``), among those where ``when`` holds."""
-    order = F.struct("created_date", "row_seq", "due_date", "repaid_date", "device_money", "overdue_days")
+    order = F.struct("created_date", "row_seq", "due_date", "repaid_date", "device_money", "overdue_days",
+                     "status")
     return F.max(order if when is None else F.when(when, order))
 
 
-def _by_loan(orders: DataFrame, as_of: str | dt.date):
+def by_loan(orders: DataFrame, as_of: str | dt.date) -> GroupedData:
+    """``orders`` with their lateness, grouped by loan."""
     return overdue_days(orders, as_of).groupBy("user_id", F.coalesce("leng_order_no", "order_no").alias("loan"))
 
 
@@ -54,19 +56,24 @@ def loan_vintages(orders: DataFrame, as_of: str | dt.date) -> DataFrame:
     ``orders`` holds one row per order number. A loan's outcome is the lateness of
     its latest order; ``bad_rate`` is null in a month whose outcomes are all unknown.
     """
-    loans = _by_loan(orders, as_of).agg(
-        F.min("created_date").alias("lent"), F.count("leng_order_no").alias("extensions"), _latest().alias("last"))
+    loans = by_loan(orders, as_of).agg(
+        F.min("created_date").alias("lent"), F.count("leng_order_no").alias("extensions"), latest_order().alias("last"))
     days = F.col("last.overdue_days")
     counts = loans.groupBy(F.trunc("lent", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("loans"),
         F.count_if(F.col("extensions") > 0).alias("extended_loans"),
-        F.sum(_money("last.device_money")).alias("amount"),
+        F.sum(money_or_zero("last.device_money")).alias("amount"),
         F.count(days).alias("known_loans"),
         F.count_if(days > BAD_DAYS).alias("bad_loans"),
         F.count_if(days > SEVERE_DAYS).alias("severe_loans"))
     return counts.withColumn("bad_rate", F.try_divide(F.col("bad_loans").cast("double"), F.col("known_loans")))
 
 
+def grade(days: Column) -> Column:
+    """``severe``, ``bad`` or ``good`` by the days past due; null if they are unknown."""
+    return F.when(days > SEVERE_DAYS, "severe").when(days > BAD_DAYS, "bad").when(days.isNotNull(), "good")
+
+
 def label_window(orders: DataFrame, observed: str | dt.date, until: str | dt.date, as_of: str | dt.date) -> DataFrame:
     """Per borrower known on the day ``observed``: features from earlier orders, a label from later loans.
 
@@ -75,19 +82,19 @@ def label_window(orders: DataFrame, observed: str | dt.date, until: str | dt.dat
     label reads only loans first lent from ``observed`` to before ``until``, so no
     order feeds both. It is null without such loans or if none has an outcome.
     """
-    day = _day(observed)
+    day = day_column(observed)
     known = F.col("created_date") < day
-    loans = _by_loan(orders.filter(F.col("user_id").isNotNull()), as_of).agg(
+    loans = by_loan(orders.filter(F.col("user_id").isNotNull()), as_of).agg(
         F.min("created_date").alias("lent"), F.max(F.when(known, F.col("created_date"))).alias("last_known"),
-        _latest(known).alias("seen"), _latest().alias("last"))
+        latest_order(known).alias("seen"), latest_order().alias("last"))
     is_seen = F.col("lent") < day
     late = F.datediff(F.least(F.coalesce("seen.repaid_date", day), day), F.col("seen.due_date"))
-    is_target = (F.col("lent") >= day) & (F.col("lent") < _day(until))
+    is_target = (F.col("lent") >= day) & (F.col("lent") < day_column(until))
     first, worst = F.min(F.when(is_seen, F.col("lent"))), F.col("worst_days")
     users = loans.groupBy("user_id").agg(
         F.count_if(is_seen).alias("loans"),
         F.count_if(F.col("seen.repaid_date") < day).alias("repaid_loans"),
-        F.sum(F.when(is_seen, _money("seen.device_money"))).alias("total_amount"),
+        F.sum(F.when(is_seen, money_or_zero("seen.device_money"))).alias("total_amount"),
         F.max("seen.device_money").alias("max_amount"),
         F.count_if(is_seen & (late > 0)).alias("late_loans"),
         F.count_if(is_seen & (late > BAD_DAYS)).alias("over_6_days_loans"),
@@ -95,8 +102,87 @@ def label_window(orders: DataFrame, observed: str | dt.date, until: str | dt.dat
         F.datediff(F.max("last_known"), first).alias("lifetime_days"),
         F.count_if(is_target).alias("target_loans"),
         F.max(F.when(is_target, F.col("last.overdue_days"))).alias("worst_days"))
-    label = (F.when(worst > SEVERE_DAYS, "severe").when(worst > BAD_DAYS, "bad").when(worst.isNotNull(), "good"))
-    return users.filter(F.col("loans") > 0).withColumn("label", label)
+    return users.filter(F.col("loans") > 0).withColumn("label", grade(worst))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, day: str) -> DataFrame:
+    """``left`` with the columns of the latest row of ``right`` that has the same ``key`` and no later ``day``.
+
+    ``right`` has at most one row per key and day. Both sides are sorted once per key and
+    read in order, so a key with many rows on both sides isn't multiplied. The columns are
+    null where there is no earlier row.
+    """
+    facts = [c for c in right.columns if c not in (key, day)]
+    rows = right.select(key, day, F.struct(*facts).alias("fact")).unionByName(
+        left.select(key, day, F.struct("*").alias("own")), allowMissingColumns=True)
+    so_far = Window.partitionBy(key).orderBy(day, F.col("own").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    latest = rows.withColumn("fact", F.last("fact", ignorenulls=True).over(so_far))
+    return latest.filter(F.col("own").isNotNull()).select("own.*", *[F.col("fact")[c].alias(c) for c in facts])
+
+
+def latest_risk_by_day(risk: DataFrame) -> DataFrame:
+    """The last score of each user and day; of equal times, the least provider, then rank, then the highest score."""
+    late = -F.unix_micros(F.col("create_time").cast("timestamp"))
+    low = F.coalesce(-F.col("score"), F.lit(float("inf")))
+    order = F.struct(late.alias("late"), "provider", "rank", low.alias("low"), "score")
+    days = risk.groupBy("user_id", F.to_date("create_time").alias("lent_date")).agg(F.min(order).alias("r"))
+    return days.select("user_id", "lent_date", F.col("r.provider").alias("risk_provider"),
+                       F.col("r.score").alias("risk_score"), F.col("r.rank").alias("risk_rank"))
+
+
+def apps_by_day(installs: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per user and day: how many different apps, loan apps and casino apps they had installed before it.
+
+    ``installs`` has (user_id, app_id, create_time). A day has a row if apps were first
+    installed on the day before; counts hold until the user's next row.
+    """
+    firsts = installs.groupBy("user_id", "app_id").agg(F.date_add(F.min(F.to_date("create_time")), 1).alias("lent_date"))
+    added = firsts.join(flags.select("app_id", "is_loan", "is_gambling"), "app_id", "left").groupBy(
+        "user_id", "lent_date").agg(F.count(F.lit(1)).alias("apps"), F.count_if("is_loan").alias("loan_apps"),
+                                    F.count_if("is_gambling").alias("casino_apps"))
+    so_far = Window.partitionBy("user_id").orderBy("lent_date").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select("user_id", "lent_date", *[F.sum(c).over(so_far).alias(c) for c in added.columns[2:]])
+
+
+def history_by_day(orders: DataFrame, days: DataFrame) -> DataFrame:
+    """What was known of a user's earlier loans on each of ``days`` (user_id, lent_date).
+
+    Each earlier loan counts by its latest order created before the day, and
+    repayments only as far as they had been made.
+    """
+    day = F.col("lent_date")
+    seen = orders.select("user_id", F.coalesce("leng_order_no", "order_no").alias("loan"), "created_date", "row_seq",
+                         "due_date", "repaid_date", "device_money").join(days.distinct(), "user_id").filter(
+        F.col("created_date") < day).groupBy("user_id", "lent_date", "loan").agg(
+        F.max(F.struct("created_date", "row_seq", "due_date", "repaid_date", "device_money")).alias("seen"))
+    late = F.datediff(F.least(F.coalesce("seen.repaid_date", day), day), F.col("seen.due_date"))
+    return seen.groupBy("user_id", "lent_date").agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if(F.col("seen.repaid_date") < day).alias("repaid_loans"),
+        F.sum(money_or_zero("seen.device_money")).alias("total_amount"), F.count_if(late > 0).alias("late_loans"),
+        F.count_if(late > BAD_DAYS).alias("over_6_days_loans"))
+
+
+def features_at_lending(orders: DataFrame, risk: DataFrame, installs: DataFrame, flags: DataFrame,
+                        as_of: str | dt.date) -> DataFrame:
+    """One row per loan: what was known of the borrower on the day it was lent, and how it ended.
+
+    Orders, scores and installs from after that day reach only ``overdue_days`` and
+    ``label``. ``orders`` holds one row per order number, ``flags`` one row per app.
+    """
+    first = F.min(F.struct("created_date", "row_seq", "device_money"))
+    loans = by_loan(orders, as_of).agg(first.alias("first"), latest_order().alias("last")).select(
+        "user_id", F.col("loan").alias("loan_no"), F.col("first.created_date").alias("lent_date"),
+        F.col("first.device_money").alias("amount"), F.col("last.overdue_days").alias("overdue_days"))
+    history = history_by_day(orders, loans.select("user_id", "lent_date"))
+    known = as_of_join(loans, latest_risk_by_day(risk), "user_id", "lent_date")
+    known = as_of_join(known, apps_by_day(installs, flags), "user_id", "lent_date").join(
+        history, ["user_id", "lent_date"], "left")
+    counts = lambda *names: [F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names]
+    return known.select(
+        "user_id", "loan_no", "lent_date", "amount", *counts("loans", "repaid_loans"),
+        F.coalesce("total_amount", F.lit(0)).cast("decimal(28,2)").alias("total_amount"),
+        *counts("late_loans", "over_6_days_loans"), "risk_provider", "risk_score", "risk_rank",
+        *counts("apps", "loan_apps", "casino_apps"), "overdue_days", grade(F.col("overdue_days")).alias("label"))
 
 
 def bad_borrowers(good_bad: DataFrame) -> DataFrame:

@@ -71,23 +71,37 @@ def fill_name_from_peers(filled: DataFrame) -> DataFrame:
                          F.coalesce("name", "_peer.name").alias("name"), source.alias("source"))
 
 
-def app_table(installs: DataFrame, catalog_per_app: DataFrame) -> DataFrame:
+def app_facts(installs: DataFrame, *keys: str) -> DataFrame:
+    """Per installed app (and ``keys``): its earliest named install, earliest position and number of installs."""
+    norm = with_normalized_name(installs)
+    device = F.min(F.when(F.col("name_norm").isNotNull(), F.struct("row_seq", "name_norm"))).alias("device")
+    return norm.groupBy(*keys, "app_id").agg(device, F.min("row_seq").alias("first_seq"),
+                                             F.count(F.lit(1)).alias("install_rows"))
+
+
+def merged_app_facts(facts: DataFrame) -> DataFrame:
+    """One row per app from the ``app_facts`` of separate installs."""
+    return facts.groupBy("app_id").agg(F.min("device").alias("device"), F.min("first_seq").alias("first_seq"),
+                                       F.sum("install_rows").alias("install_rows"))
+
+
+def named_apps(facts: DataFrame, catalog_per_app: DataFrame) -> DataFrame:
     """One row per installed app: its canonical name, catalog columns and install facts.
 
     The canonical name is the normalised name of the app's earliest install
     that has one; failing that, the catalog name. So a device-reported name
     beats the catalog's.
     """
-    norm = with_normalized_name(installs)
-    device = F.min(F.when(F.col("name_norm").isNotNull(), F.struct("row_seq", "name_norm"))).alias("_dev")
-    per_app = norm.groupBy("app_id").agg(device, F.min("row_seq").alias("first_seq"),
-                                         F.count(F.lit(1)).alias("install_rows"))
-    joined = per_app.join(catalog_lookup(catalog_per_app), "app_id", "left")
+    joined = facts.join(catalog_lookup(catalog_per_app), "app_id", "left")
     return joined.select(
-        "app_id", F.coalesce("_dev.name_norm", "catalog_name").alias("name"), "category",
+        "app_id", F.coalesce("device.name_norm", "catalog_name").alias("name"), "category",
         *STORE_FIGURES, "first_seq", "install_rows", F.coalesce("listed", F.lit(False)).alias("listed"))
 
 
+def app_table(installs: DataFrame, catalog_per_app: DataFrame) -> DataFrame:
+    return named_apps(app_facts(installs), catalog_per_app)
+
+
 def clean_installs(installs: DataFrame, apps: DataFrame) -> DataFrame:
     """Each install with its app's canonical name, category and store figures (one join)."""
     facts = apps.select("app_id", "name", "category", *STORE_FIGURES)

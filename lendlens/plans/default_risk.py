@@ -65,6 +65,22 @@ def risk_rank_default_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.rates_by_rank(_outcomes(spark, tables_dir), B.earliest_risk(risk))
 
 
+def dated_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, app_id, create_time) of the install log, without test accounts and times of reset clocks."""
+    log = I.raw_installs(read_table(spark, tables_dir, "app_installs")).select("user_id", "app_id", "create_time")
+    return log.filter(F.to_date("create_time") > F.lit(CLOCK_RESET).cast("date"))
+
+
+def loan_features_at_lending(spark: SparkSession, tables_dir: str, as_of: str = PL.AS_OF,
+                             out_path: str | None = None) -> DataFrame:
+    """Loan-level training table: score, loan history and apps known when each loan was lent; published."""
+    risk = B.borrower_risk(read_table(spark, tables_dir, "risk_scores"), read_table(spark, tables_dir, "risk_patch"),
+                           PB.borrower_ids(spark, tables_dir))
+    table = D.features_at_lending(PL.clean_orders(spark, tables_dir), risk, dated_installs(spark, tables_dir),
+                                  PI.flag_risky_apps(spark, tables_dir), as_of)
+    return publish_table(spark, table, "loan_features_at_lending", out_path)
+
+
 def app_group_default_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default rates of borrowers by the kinds of apps they had before their first loan."""
     dimension = stage_table(spark, I.app_dimension(PI.apps(spark, tables_dir)), "app_dimension")
@@ -72,9 +88,7 @@ def app_group_default_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = stage_table(spark, D.app_groups(categories, I.flag_risky_apps(dimension)), "app_groups")
     outcomes = stage_table(spark, _outcomes(spark, tables_dir), "borrower_outcomes")
     firsts = PL.raw_orders(spark, tables_dir).transform(L.first_order_dates).join(outcomes, "user_id", "left_semi")
-    log = I.raw_installs(read_table(spark, tables_dir, "app_installs")).select("user_id", "app_id", "create_time")
-    dated = log.filter(F.to_date("create_time") > F.lit(CLOCK_RESET).cast("date"))
-    return D.rates_by_app_group(outcomes, I.installs_before(dated, firsts), groups)
+    return D.rates_by_app_group(outcomes, I.installs_before(dated_installs(spark, tables_dir), firsts), groups)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -142,3 +156,51 @@ risk AS (
 SELECT provider, rank, count(*) AS borrowers, count(*) FILTER (WHERE is_bad) AS bad_borrowers,
        count(*) FILTER (WHERE is_bad) / count(*) AS bad_rate
 FROM outcomes LEFT JOIN risk USING (user_id) GROUP BY provider, rank"""
+
+
+LOAN_FEATURES_AT_LENDING_SQL = f"""WITH {PL.LABELLED_CTE},
+of_loans AS (SELECT *, coalesce(leng_order_no, order_no) AS loan FROM labelled_all),
+lent AS (
+  SELECT user_id, loan AS loan_no, min(created_date) AS lent_date,
+         first(device_money ORDER BY created_date, row_seq) AS amount,
+         first(overdue_days ORDER BY created_date DESC, row_seq DESC) AS overdue_days
+  FROM of_loans GROUP BY user_id, loan
+),
+days AS (SELECT DISTINCT user_id, lent_date FROM lent),
+seen AS (
+  SELECT d.user_id, d.lent_date, o.repaid_date, o.device_money,
+         least(coalesce(o.repaid_date, d.lent_date), d.lent_date) - o.due_date AS late
+  FROM days d JOIN of_loans o ON o.user_id = d.user_id AND o.created_date < d.lent_date
+  QUALIFY row_number() OVER (PARTITION BY d.user_id, d.lent_date, o.loan ORDER BY created_date DESC, row_seq DESC) = 1
+),
+history AS (
+  SELECT user_id, lent_date, count(*) AS loans, count(*) FILTER (WHERE repaid_date < lent_date) AS repaid_loans,
+         sum(coalesce(device_money, 0)) AS total_amount, count(*) FILTER (WHERE late > 0) AS late_loans,
+         count(*) FILTER (WHERE late > 6) AS over_6_days_loans
+  FROM seen GROUP BY user_id, lent_date
+),
+risk AS (
+  SELECT d.user_id, d.lent_date, r.provider, r.score, r.rank
+  FROM days d JOIN ({PB.BORROWER_RISK_SQL}) r ON r.user_id = d.user_id AND r.create_time < d.lent_date + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY d.user_id, d.lent_date
+                             ORDER BY create_time DESC, provider, rank, score DESC NULLS LAST) = 1
+),
+held AS (
+  SELECT d.user_id, d.lent_date, count(DISTINCT i.package_id) AS apps,
+         count(DISTINCT i.package_id) FILTER (WHERE f.is_loan) AS loan_apps,
+         count(DISTINCT i.package_id) FILTER (WHERE f.is_gambling) AS casino_apps
+  FROM days d
+  JOIN app_installs i ON i.user_id = d.user_id AND CAST(i.create_time AS DATE) < d.lent_date
+       AND CAST(i.create_time AS DATE) > DATE '{CLOCK_RESET}'
+  JOIN ({PI.FLAG_RISKY_APPS_SQL}) f ON f.app_id = i.package_id
+  GROUP BY d.user_id, d.lent_date
+)
+SELECT user_id, loan_no, lent_date, amount, coalesce(loans, 0) AS loans, coalesce(repaid_loans, 0) AS repaid_loans,
+       coalesce(total_amount, 0) AS total_amount, coalesce(late_loans, 0) AS late_loans,
+       coalesce(over_6_days_loans, 0) AS over_6_days_loans, provider AS risk_provider, score AS risk_score,
+       rank AS risk_rank, coalesce(apps, 0) AS apps, coalesce(loan_apps, 0) AS loan_apps,
+       coalesce(casino_apps, 0) AS casino_apps, overdue_days,
+       CASE WHEN overdue_days > 12 THEN 'severe' WHEN overdue_days > 6 THEN 'bad'
+            WHEN overdue_days IS NOT NULL THEN 'good' END AS label
+FROM lent LEFT JOIN history USING (user_id, lent_date) LEFT JOIN risk USING (user_id, lent_date)
+LEFT JOIN held USING (user_id, lent_date)"""

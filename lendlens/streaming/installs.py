@@ -1,23 +1,10 @@
-"""Continuous de-duplication of the install log.
+"""The install log as a stream into the de-duplicated install table.
 
-New install-log files land in a folder; the stream keeps, for every
-(user, app), the sighting with the smallest ``row_seq`` seen so far, whatever
-order the files and rows arrive in.
-
-* **State.** A streaming aggregate ``min(struct(row_seq, ...))`` per
-  (user_id, app_id) lives in the state store (RocksDB when none is set) and is
-  checkpointed with the source offsets in the checkpoint folder, so a
-  restarted query resumes exactly where the last committed batch ended.
-* **Upsert.** In update mode each micro-batch emits only the keys whose
-  first sighting changed. ``foreachBatch`` appends them, tagged with the batch
-  id, to the result table. A key's newest emitted row is also its smallest,
-  so the table is read as the minimum per key over all appended rows
-  (``read_upserted``): a batch replayed after a crash appends the same rows
-  again and changes nothing, and no file is ever rewritten or deleted.
-
-The state holds one small row per (user, app): it grows with distinct keys,
-not with the log, and has no event-time bound because a late copy with a
-smaller ``row_seq`` must still win.
+New log files land in a folder. Each micro-batch is merged into an install store
+(see ``lendlens.sources.install_store``), which keeps the first sighting of each app on
+each user's device whatever order the rows arrive in. The stream itself keeps no state
+but the files it has read, which its checkpoint records; a batch that is repeated after
+a crash merges the same rows again and changes nothing.
 """
 
 from __future__ import annotations
@@ -25,16 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendlens.operators.installs import INSTALL_COLUMNS
-from lendlens.operators.loans import TEST_ACCOUNTS, exclude_accounts
+from lendlens.sources.install_store import add_installs
 from lendlens.sources.tables import APP_INSTALLS
 
-KEYS = ("user_id", "app_id")
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def install_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
@@ -48,51 +30,13 @@ def install_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet"
     return reader.parquet(source_dir)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (user, app) the row with the smallest ``row_seq``."""
-    rows = exclude_accounts(stream, TEST_ACCOUNTS).withColumnRenamed("package_id", "app_id")
-    first = F.min(F.struct("row_seq", "name", "create_time")).alias("_f")
-    return rows.groupBy(*KEYS).agg(first).select(
-        F.col("_f.row_seq").alias("row_seq"), "user_id", "app_id",
-        F.col("_f.name").alias("name"), F.col("_f.create_time").alias("create_time"))
-
-
-def _appender(table_path: str):
-    def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").partitionBy("batch_id").parquet(table_path))
-    return append
-
-
-def start_dedupe(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
+def start_dedupe(spark: SparkSession, source_dir: str, store: str, checkpoint_path: str,
                  glob: str = "*.parquet", files_per_batch: int | None = None,
                  available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start the de-duplicating stream from ``source_dir`` into the upsert table at ``table_path``."""
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    writer = (first_sightings(install_stream(spark, source_dir, glob, files_per_batch))
-              .writeStream.outputMode("update")
+    """Start the stream from ``source_dir`` into the install store at ``store``."""
+    writer = (install_stream(spark, source_dir, glob, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_appender(table_path))
+              .foreachBatch(lambda batch, _: add_installs(batch, store))
               .queryName(query_name or f"install_dedupe_{uuid.uuid4().hex[:8]}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-UPSERT_SCHEMA = ("row_seq BIGINT, user_id BIGINT, app_id STRING, name STRING, "
-                 "create_time TIMESTAMP_NTZ, batch_id BIGINT")
-
-
-def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    """The de-duplicated table: the smallest ``row_seq`` row of every key over all appended batches."""
-    rows = spark.read.schema(UPSERT_SCHEMA).parquet(table_path)
-    first = F.min(F.struct("row_seq", "name", "create_time")).alias("_f")
-    return rows.groupBy(*KEYS).agg(first).select(
-        F.col("_f.row_seq").alias("row_seq"), "user_id", "app_id",
-        F.col("_f.name").alias("name"), F.col("_f.create_time").alias("create_time")).select(*INSTALL_COLUMNS)
-
-
-def compact(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
-    """Write the merged table once to ``out_path`` (one row per key) and return it."""
-    read_upserted(spark, table_path).write.parquet(out_path)
-    return spark.read.parquet(out_path)

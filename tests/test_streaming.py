@@ -1,4 +1,4 @@
-"""The streaming install de-duplication equals the batch job, across restarts and replays."""
+"""The install store and its stream equal the batch jobs, across restarts, repeats and late rows."""
 
 from __future__ import annotations
 
@@ -6,15 +6,19 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendlens.plans import installs as PI
 from lendlens.plans import streaming as PS
+from lendlens.sources import install_store as IS
+from lendlens.sources.tables import read_table
 from lendlens.streaming import installs as S
+from oracle import assert_same
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.select("row_seq", "user_id", "app_id", "name", "create_time").collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_stream_equals_batch_over_restarts(spark, sf001, tmp_path):
@@ -23,29 +27,47 @@ def test_stream_equals_batch_over_restarts(spark, sf001, tmp_path):
     log = spark.read.parquet(os.path.join(sf001, "app_installs.parquet"))
     log.repartition(6, F.rand(7)).write.parquet(parts)
     files = sorted(glob.glob(os.path.join(parts, "part-*.parquet")))
-    source, table, check = tmp_path / "source", str(tmp_path / "table"), str(tmp_path / "check")
+    source, store, check = tmp_path / "source", str(tmp_path / "store"), str(tmp_path / "check")
     source.mkdir()
     for f in files[:3]:
         shutil.copy(f, source)
-    S.start_dedupe(spark, str(source), table, check, files_per_batch=1).awaitTermination()
+    S.start_dedupe(spark, str(source), store, check, files_per_batch=1).awaitTermination()
     for f in files[3:]:
         shutil.copy(f, source)
-    S.start_dedupe(spark, str(source), table, check, files_per_batch=2).awaitTermination()
+    S.start_dedupe(spark, str(source), store, check, files_per_batch=2).awaitTermination()
     want = _rows(PI.deduped(spark, sf001))
-    assert _rows(S.read_upserted(spark, table)) == want
+    assert _rows(IS.stored_installs(spark, store)) == want
 
-    # A restart with nothing new, and a replayed batch, leave the result unchanged.
-    S.start_dedupe(spark, str(source), table, check).awaitTermination()
-    replay = spark.read.schema(S.UPSERT_SCHEMA).parquet(table).filter(F.col("batch_id") == 0)
-    replay.drop("batch_id").withColumn("batch_id", F.lit(0).cast("bigint")) \
-        .write.mode("append").partitionBy("batch_id").parquet(table)
-    assert _rows(S.read_upserted(spark, table)) == want
+    # A restart with nothing new, a repeated file and an interrupted merge leave the result unchanged.
+    S.start_dedupe(spark, str(source), store, check).awaitTermination()
+    IS.add_installs(spark.read.parquet(files[0]), store)
+    last = sorted(os.listdir(os.path.join(store, "commits")))[-1]
+    shutil.copytree(os.path.join(store, "commits", last), os.path.join(store, "commits", "9" * 12 + "-interrupted"),
+                    ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    assert _rows(IS.stored_installs(spark, store)) == want
+    facts = lambda df: _rows(df.select("app_id", "device", "first_seq", "install_rows"))
+    from lendlens.operators.installs import app_facts
+    assert facts(IS.stored_app_facts(spark, store)) == facts(app_facts(PI.deduped(spark, sf001)))
 
 
-def test_registered_stream_job(spark, sf001):
-    got = PS.install_dedupe_stream(spark, sf001)
-    assert got.columns == ["row_seq", "user_id", "app_id", "name", "create_time"]
-    assert _rows(got) == _rows(PI.deduped(spark, sf001))
+def test_only_the_buckets_of_new_rows_are_written_again(spark, sf0001, tmp_path):
+    store, log = str(tmp_path / "store"), read_table(spark, sf0001, "app_installs")
+    user = log.filter("user_id is not null").first().user_id
+    IS.add_installs(log.filter(F.col("user_id") != user), store)
+    before = IS._last_commit(spark, store)[1]
+    IS.add_installs(log.filter(F.col("user_id") == user), store)
+    after = IS._last_commit(spark, store)[1]
+    assert len(before) > 1 and sum(before.get(bucket) != folder for bucket, folder in after.items()) == 1
+    IS.add_installs(log.limit(0), store)
+    assert IS._last_commit(spark, store)[1] == after
+    assert _rows(IS.stored_installs(spark, store)) == _rows(PI.deduped(spark, sf0001).filter("user_id is not null"))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_registered_stream_jobs(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert assert_same(PS.install_dedupe_stream(spark, tables), tables, PI.DEDUPE_INSTALLS_SQL) > 0
+    assert assert_same(PS.clean_installs_stream(spark, tables), tables, PI.CLEAN_INSTALLS_SQL) > 0
 
 
 def test_registered_stream_job_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
