@@ -32,8 +32,6 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                   "and the following disclaimer in the documentation and/or other materials provided with the "
                   "distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                 "promote products derived from this software without specific prior written permission",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-comply": "you may not use this file except in compliance with the License",
     "apache-notice": "Licensed under the Apache License, Version 2.0",
@@ -56,8 +54,6 @@ SENTENCES = {
     "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
                      "hereby granted, provided that the above copyright notice and this permission notice appear in all "
                      "copies",
-    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software "
-                  "without specific prior written permission",
     "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
                    "software and accompanying documentation covered by this license (the \"Software\") to use, "
                    "reproduce, display, distribute, execute, and transmit the Software",
@@ -69,6 +65,13 @@ SENTENCES = {
                   "neighboring rights to this software to the public domain worldwide",
 }
 
+# Sentences that name a holder, as patterns over normalised words.
+_ENDORSE = "be used to endorse or promote products derived from this software without specific prior written permission"
+HOLDER_SENTENCES = {
+    "bsd-names": f"neither the names? of (?:[^ ]+ ){{1,20}}?nor the names of (?:its|their|the|any) (?:[^ ]+ ){{0,5}}?may {_ENDORSE}",
+    "bsd-author": f"the names? of (?:[^ ]+ ){{1,20}}?may not {_ENDORSE}",
+}
+
 # Names by which short statements refer to a licence, as patterns over normalised words.
 _V = "(?:version |v ?)?"
 _GNU = {"GPL": "(?:gnu )?(?:general public license|gpl)",
@@ -123,6 +126,8 @@ RULES = (
     ("GPL-3.0-or-later", ("gpl3-later",)), ("GPL-2.0-or-later", ("gpl2-later",)),
     *((licence, (f"named-{licence}",)) for licence in NAMES),
 )
+# "All rights reserved" is part of the usual BSD text where it stands right before it.
+HEADED = ("reserved bsd-grant", "bsd-grant")
 # A licence that another one contains, where the longer rule decides.
 CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}
 
@@ -151,7 +156,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     # Where one sentence begins with another, the longer one counts.
     known = sorted(((normalised(text), name) for name, text in SENTENCES.items()), key=lambda k: -len(k[0]))
-    named = [(_UNDER + pattern, f"named-{licence}") for licence, pattern in NAMES.items()]
+    named = [(pattern, name) for name, pattern in HOLDER_SENTENCES.items()]
+    named += [(_UNDER + pattern, f"named-{licence}") for licence, pattern in NAMES.items()]
     # A statement of one version is another one if later versions follow.
     alone = lambda text: "(?! or (?:at your option )?(?:any )?later)" if text.endswith("license version 3") else ""
     any_known = f"(?<= )(?<! not )(?:{'|'.join(f'{text}{alone(text)}(?= )' for text, _ in known + named)})"
@@ -167,6 +173,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     rows = docs.select(F.col(id_col), F.coalesce(F.transform(found, name_of), none).alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
+    line = F.replace(line, *map(F.lit, HEADED))
     rules = [F.when(line.contains(f" {' '.join(rule)} "), F.lit(licence)) for licence, rule in RULES]
     licences = F.array_sort(F.array_distinct(F.array_compact(F.array(*rules))))
     for part, whole in CONTAINED.items():
