@@ -1,4 +1,4 @@
-"""SimHash fingerprints from arrays of 64-bit feature hashes."""
+"""Bit counts over arrays of 64-bit feature hashes, from which SimHash fingerprints are made."""
 
 from __future__ import annotations
 
@@ -15,27 +15,3 @@ def bit_counts(hashes: np.ndarray) -> np.ndarray:
     blocks = padded.reshape(-1, _BLOCK)
     lanes = np.stack([((blocks >> np.uint64(i)) & _LANES).sum(axis=1, dtype=np.uint64) for i in range(8)], axis=1)
     return lanes.view(np.uint8).reshape(-1, 8, 8).sum(axis=0, dtype=np.int64).T.ravel()
-
-
-def simhash(hashes: np.ndarray) -> int:
-    """The fingerprint whose bits are those set in more than half of ``hashes``; 0 for none."""
-    if not len(hashes):
-        return 0
-    return int(np.packbits(bit_counts(hashes) * 2 > len(hashes), bitorder="little").view("<u8")[0])
-
-
-_WIDE_LANES = np.uint64(0x0001000100010001)
-_WIDE_BLOCK = 65535
-
-
-def simhash_runs(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A fingerprint for each run of ``hashes``; ``sizes`` are the runs' lengths, all above 0."""
-    if not len(sizes):
-        return np.empty(0, np.uint64)
-    pieces = -(-sizes // _WIDE_BLOCK)  # as many as a sixteen-bit lane can count at a time
-    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts = np.repeat(np.cumsum(sizes) - sizes, pieces) + nth * _WIDE_BLOCK
-    lanes = np.stack([np.add.reduceat((hashes >> np.uint64(i)) & _WIDE_LANES, starts) for i in range(16)], axis=1)
-    ones = np.add.reduceat(lanes.view(np.uint16).reshape(-1, 16, 4).astype(np.int64), np.cumsum(pieces) - pieces, axis=0)
-    bits = ones.transpose(0, 2, 1).reshape(-1, 64) * 2 > sizes[:, None]
-    return np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()
