@@ -14,7 +14,6 @@ size, and each block is matched against all documents. No text is shuffled.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import repeat
 from typing import NamedTuple
@@ -40,19 +39,26 @@ def words(text: bytes | None) -> list[bytes]:
 
 
 class Benchmark:
-    """A block of items as sequences of word numbers, with every suffix that starts a window."""
+    """A block of items as one sequence of word numbers, and the places in it where a window starts."""
 
     def __init__(self, items: Sequence[tuple[str, bytes | None]], window: int):
-        split = [(item, w) for item, text in items if (w := words(text))]
-        self.number = {w: i for i, w in enumerate(sorted({w for _, ws in split for w in ws}), 1)}
-        self.window = window
-        self.shortest = min((min(window, len(ws)) for _, ws in split), default=window)
-        self.suffixes: dict[bytes, set[str]] = {}
-        for item, ws in split:
-            coded = np.array([self.number[w] for w in ws], ">u4").tobytes()
-            for start in range(max(1, len(ws) - window + 1)):
-                self.suffixes.setdefault(coded[4 * start:], set()).add(item)
-        self.longest = max(map(len, self.suffixes), default=0)
+        self.window, self.number, self.items = window, {}, []
+        coded, starts, sizes, owners, end = [], [], [], [], 0
+        for item, text in items:
+            numbers = [self.number.setdefault(w, len(self.number) + 1) for w in words(text)]
+            if not numbers:
+                continue
+            first = np.arange(max(1, len(numbers) - window + 1))
+            coded += [np.array(numbers, np.uint32), np.zeros(1, np.uint32)]  # a 0 stands after each item
+            starts.append(first + end)
+            sizes.append(np.full(len(first), min(window, len(numbers))))
+            owners.append(np.full(len(first), len(self.items)))
+            self.items.append(item)
+            end += len(numbers) + 1
+        joined = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64)
+        self.coded = joined(coded).astype(np.uint32)
+        self.starts, self.sizes, self.owners = joined(starts), joined(sizes), joined(owners)
+        self.shortest = int(self.sizes.min(initial=window))
 
 
 class Matches(NamedTuple):
@@ -64,43 +70,58 @@ class Matches(NamedTuple):
     longest: int  # words of the longest verbatim match
 
 
+def sort_keys(coded: np.ndarray, at: np.ndarray, sizes: np.ndarray | int, window: int, fill: int = 0) -> np.ndarray:
+    """The ``window`` words from each place ``at``, as bytes that sort like the words; ``fill`` follows ``sizes`` words."""
+    keys = np.full((len(at), window), fill, ">u4")
+    for i in range(window):
+        inside = np.flatnonzero((at + i < len(coded)) & (i < sizes))
+        keys[inside, i] = coded[at[inside] + i]
+    return keys.view(f"S{4 * window}").ravel()
+
+
 def match_shard(texts: Sequence[bytes | None], bench: Benchmark) -> list[Matches]:
-    """Build the suffix array of ``texts`` and look up every benchmark suffix in it."""
-    split = [words(t) for t in texts]
-    sizes = np.array([len(ws) for ws in split], np.int64)
-    starts = np.concatenate([[0], np.cumsum(sizes + 1)])  # a 0 stands between documents
-    coded = np.zeros(starts[-1], np.uint32)
-    for ws, at in zip(split, starts):
-        coded[at:at + len(ws)] = np.fromiter(map(bench.number.get, ws, repeat(0)), np.uint32, len(ws))
-    hit = np.zeros(len(coded), bool)
+    """Build the suffix array of ``texts`` and look up every benchmark suffix in it.
+
+    Suffixes are sorted by their first ``window`` words, which is as far as the search compares them.
+    """
+    numbers = []
+    for text in texts:
+        found = words(text)
+        numbers += [np.fromiter(map(bench.number.get, found, repeat(0)), np.uint32, len(found)), np.zeros(1, np.uint32)]
+    sizes = np.array([len(own) for own in numbers[::2]], np.int64)
+    starts = np.concatenate([[0], np.cumsum(sizes + 1)])  # a 0 stands after each document
+    coded = np.concatenate([np.zeros(0, np.uint32), *numbers])
+    del numbers
     items: list[set[str]] = [set() for _ in texts]
     longest = np.zeros(len(texts), np.int64)
+    edges = np.zeros(len(coded) + 1, np.int32)  # +1 where a hit begins, -1 where it ends
 
     ends = np.flatnonzero(coded == 0)
-    run = ends[np.searchsorted(ends, np.arange(len(coded)))] - np.arange(len(coded))
-    raw = coded.astype(">u4").tobytes()
-
-    def suffix(at: int) -> bytes:
-        return raw[4 * at:4 * at + bench.longest]
-
-    array = sorted(np.flatnonzero(run >= bench.shortest).tolist(), key=suffix) if bench.suffixes else []
-    for wanted, of in bench.suffixes.items() if array else ():
-        size = min(bench.window, len(wanted) // 4)
-        first = wanted[:4 * size]
-        low = bisect_left(array, first, key=suffix)
-        high = bisect_left(array, first + b"\xff" * 4, lo=low, key=suffix)
-        if low == high:
-            continue
-        at = np.array(array[low:high])
-        for offset in range(size):
-            hit[at + offset] = True
-        for d in np.unique(np.searchsorted(starts, at, side="right") - 1).tolist():
-            items[d] |= of
-        target, length = np.frombuffer(wanted, ">u4"), size
-        while len(at):
-            np.maximum.at(longest, np.searchsorted(starts, at, side="right") - 1, length)
-            at = at[coded[at + length] == target[length]] if length < len(target) else at[:0]
-            length += 1
+    run = ends.repeat(np.diff(ends, prepend=-1)) - np.arange(len(coded))  # benchmark words in a row
+    array = np.flatnonzero(run >= bench.shortest)
+    if len(array) and len(bench.starts):
+        keys = sort_keys(coded, array, bench.window, bench.window)
+        order = np.argsort(keys, kind="stable")
+        keys, array = keys[order], array[order]
+        wanted = (bench.coded, bench.starts, bench.sizes, bench.window)
+        low = np.searchsorted(keys, sort_keys(*wanted), side="left")
+        high = np.searchsorted(keys, sort_keys(*wanted, fill=0xFFFFFFFF), side="right")
+        for i in np.flatnonzero(low < high).tolist():
+            at, size, start = array[low[i]:high[i]], int(bench.sizes[i]), int(bench.starts[i])
+            edges[at] += 1
+            edges[at + size] -= 1
+            of = np.searchsorted(starts, at, side="right") - 1
+            for d in np.unique(of).tolist():
+                items[d].add(bench.items[bench.owners[i]])
+            np.maximum.at(longest, of, size)
+            # A match that began a word earlier, in both texts, has been followed already.
+            if start and bench.coded[start - 1]:
+                at = at[(at == 0) | (coded[at - 1] != bench.coded[start - 1])]
+            while len(at) and bench.coded[start + size]:
+                at = at[coded[at + size] == bench.coded[start + size]]
+                size += 1
+                np.maximum.at(longest, np.searchsorted(starts, at, side="right") - 1, size)
+    hit = np.cumsum(edges) > 0
     return [Matches(int(n), hit[s:s + n], found, int(most)) for n, s, found, most in zip(sizes, starts, items, longest)]
 
 
@@ -169,5 +190,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, **columns: str) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    found = benchmark_matches(docs, benchmark, window, match_col="_match", **columns)
-    return found.where("_match.n_hit = 0").drop("_match")
+    match = unused_name(docs, "benchmark_match")
+    found = benchmark_matches(docs, benchmark, window, match_col=match, **columns)
+    return found.where(found[match]["n_hit"] == 0).drop(match)

@@ -6,8 +6,10 @@ exceeds that are clamped there, and what they leave is dealt to the others in
 proportion to their weights, until no target is above its cap.
 
 A source then gives each document as many whole repetitions as its target
-allows, and the rest as one more, partial repetition: documents in a seeded
-order until the target is met, of which the last is taken in part.
+allows, and the rest as one more repetition of a part of its documents. These are
+drawn from the longest to the shortest, each with a seeded threshold on the words
+that are still owed, so that short documents make up for what long ones left over.
+Documents are taken whole or not at all.
 """
 
 from __future__ import annotations
@@ -15,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlens.llm.columns import unused_name
 from lendlens.operators.ordering import with_sequence
 from lendlens.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The seeded order is kept within strata of about this many documents, so that
-# one large source is spread over many tasks.
+# Documents are drawn within strata of about this many, so that one large source
+# is spread over many tasks.
 DOCUMENTS_PER_STRATUM = 1000
 
 
@@ -68,6 +71,26 @@ def cycled_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
         (F.col("place") - 1) % len(weights) + 1).cast("int")).alias("weight"))
 
 
+def drawn(documents: Column, share: Column) -> Column:
+    """Whether each of ``documents`` (size, threshold), in order, is among those that hold ``share`` of all words.
+
+    Its threshold decides, unless the documents after it could make up for one choice only.
+    """
+    def step(state: Column, document: Column) -> Column:
+        size, rest = document["size"], state["rest"] - document["size"]
+        owed = state["owed"] + share * size
+        beyond = lambda left: F.greatest(F.lit(0.0), -share * rest - left, left - (1 - share) * rest)
+        if_taken, if_left = beyond(owed - size), beyond(owed)
+        take = F.when(if_taken == if_left, owed >= document["threshold"] * size).otherwise(if_taken < if_left)
+        take = take & (share > 0)
+        return F.struct((owed - F.when(take, size).otherwise(0)).alias("owed"), rest.alias("rest"),
+                        F.concat(state["taken"], F.array(take)).alias("taken"))
+
+    words = F.aggregate(documents, F.lit(0).cast("bigint"), lambda total, document: total + document["size"])
+    start = F.struct(F.lit(0.0).alias("owed"), words.alias("rest"), F.array().cast("array<boolean>").alias("taken"))
+    return F.aggregate(documents, start, step, lambda state: state["taken"])
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] | DataFrame = (1, 2, 3), max_epochs: int = 3, seed: int = 42,
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often each document goes into the mix.
@@ -77,12 +100,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] | DataFrame = (1, 2, 3), max_e
     ``text_key`` (a hash that tells rows with the same id but other texts
     apart), ``size`` in words (null text: 0), ``source_size`` and ``target`` of
     its source, and ``taken``, the words that the mix takes, repetitions
-    included: between ``floor(target / source_size)`` and one more whole
-    repetitions, so never above ``max_epochs`` times the size. The words taken
-    from a source differ from its target by rounding only.
+    included: ``floor(target / source_size)`` or one more whole repetitions, so
+    never above ``max_epochs`` times the size. The words taken from a source
+    come as near to its target as whole documents allow, which is nearer than the
+    size of its longest one if they fit one stratum.
 
-    The order within a source depends on ``seed`` and the rows, not on how they
-    are partitioned; equal rows change places without effect. Documents without
+    What is drawn depends on ``seed`` and the rows, not on how they are
+    partitioned; equal rows change places without effect. Documents without
     words are never taken. Other columns of ``docs`` are ignored, and an empty
     table gives an empty result.
     """
@@ -94,39 +118,28 @@ def mix(docs: DataFrame, weights: tuple[int, ...] | DataFrame = (1, 2, 3), max_e
     table = weights if isinstance(weights, DataFrame) else cycled_weights(sizes, weights)
     targets = source_targets(sizes, table, max_epochs)
 
+    order, strata = F.xxhash64(F.lit(seed), "id", "text_key"), F.ceil(F.col("n_docs") / DOCUMENTS_PER_STRATUM)
+    document = F.struct((-F.col("size")).alias("rank"), order.alias("order"), "id", "text_key", "size",
+                        (F.pmod(F.xxhash64(order), F.lit(1 << 20)) / (1 << 20)).alias("threshold"))
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     dealt = (rows.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source"))
-             .select("r.*", "source_size", "n_docs", "target", epochs.alias("epochs"))
-             .withColumn("order", F.xxhash64(F.lit(seed), "id", "text_key"))
-             .withColumn("stratum", F.pmod(F.xxhash64("order"), F.ceil(F.col("n_docs") / DOCUMENTS_PER_STRATUM))))
-    stratum = Window.partitionBy("source", "stratum")
-    so_far = F.sum("size").over(stratum.orderBy("order", "id", "text_key")
-                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = F.floor("epochs")
-    partial = F.round((F.col("epochs") - whole) * F.sum("size").over(stratum))
-    last = F.greatest(F.lit(0), F.least(F.col("size"), partial - (so_far - F.col("size"))))
-    return dealt.select(F.col("id").alias(id_col), "text_key", "size", "source_size", "target",
-                        (whole * F.col("size") + last).cast("bigint").alias("taken"))
-
-
-def first_words(text: Column, n: Column) -> Column:
-    """The first ``n`` words of ``text``, with the white space between them."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
-                                F.lit(1), n.cast("int")), "")
+             .groupBy("r.source", F.pmod(F.xxhash64(order), strata).alias("stratum"), "source_size", "target")
+             .agg(F.array_sort(F.collect_list(document)).alias("documents")))
+    each = dealt.select("source_size", "target", F.floor(epochs).alias("whole"), F.explode(
+        F.arrays_zip("documents", drawn(F.col("documents"), epochs - F.floor(epochs)).alias("more"))).alias("one"))
+    return each.select(F.col("one.documents.id").alias(id_col), "one.documents.text_key", "one.documents.size",
+                       "source_size", "target", (F.col("one.documents.size") * (
+                           F.col("whole") + F.col("one.more").cast("int"))).cast("bigint").alias("taken"))
 
 
 def repeat_documents(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The mixed corpus: every column of ``docs``, one row per repetition.
+    """The mixed corpus: every column of ``docs``, one row per repetition, with its whole text.
 
-    ``taken`` is what ``mix`` returned for ``docs``. A partial repetition keeps
-    the document's first words.
+    ``taken`` is what ``mix`` returned for ``docs``.
     """
-    counts = taken.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    own = docs.columns
-    joined = docs.withColumn("_key0", F.xxhash64(text_col)).join(
-        counts, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_key0") == F.col("_key"))).where("_taken > 0")
-    each = joined.withColumn("_nth", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
-    words = F.least(F.col("_size"), F.col("_taken") - (F.col("_nth") - 1) * F.col("_size"))
-    text = F.when(words < F.col("_size"), first_words(F.col(text_col), words)).otherwise(F.col(text_col))
-    return each.withColumn(text_col, text).select(*own)
+    item, key, times = (unused_name(docs, name) for name in ("item", "key", "times"))
+    counts = taken.where("taken > 0").groupBy(F.col(id_col).alias(item), F.col("text_key").alias(key)).agg(
+        F.max(F.col("taken") / F.col("size")).cast("int").alias(times))
+    joined = docs.join(counts, F.col(id_col).eqNullSafe(F.col(item)) & (F.xxhash64(text_col) == F.col(key)))
+    again = F.explode(F.array_repeat(F.lit(0), F.col(times))).alias(unused_name(docs, "repetition"))
+    return joined.select(*docs.columns, again).select(*docs.columns)
