@@ -36,11 +36,13 @@ IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript scri
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
-# Words in a class, id or role that name a part of the page other than its article.
+# Class, id and role names of parts of the page other than its article. "has-sidebar" is a page that has one.
 _ROLE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|"
-    r"subscri\w*|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|share|sharing|social|"
-    r"related|recommend\w*|widget|login|signup|search|complementary|contentinfo|toolbar|pagination)(?:$|[\s_-])", re.I)
+    r"(?:^|\s)(?!(?:has|with|no|is|without)[_-])(?:[^\s_-]+[_-])*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|"
+    r"consent|gdpr|notices?|popup|modal|newsletter|subscri\w*|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|"
+    r"footer|header|masthead|share|sharing|social|related|recommend\w*|widget|login|signup|search|complementary|"
+    r"contentinfo|toolbar|pagination)(?:$|[\s_-])", re.I)
+_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead|banner)(?:$|[\s_-])", re.I)
 _COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus\w*|repl(?:y|ies)|respond|discussion)(?:$|[\s_-])", re.I)
 
 MAX_LINK_DENSITY = 0.4
@@ -51,7 +53,8 @@ HIGH_STOP_WORDS = 0.3
 _SENTENCE_END = re.compile(r"[.!?…。！？؟।۔][\"'»”’)\]」』]*$")
 
 GOOD, BAD = True, False
-_ARTICLE, _ASIDE, _COMMENT, _SILENT = "article", "aside", "comment", "silent"
+# Parts are left out for their element ("aside") or only for a name that they bear ("named").
+_ARTICLE, _ASIDE, _NAMED, _COMMENT, _SILENT = "article", "aside", "named", "comment", "silent"
 
 
 class _Blocks(HTMLParser):
@@ -67,6 +70,10 @@ class _Blocks(HTMLParser):
     def role(self) -> str | None:
         return self.open[-1][1] if self.open else None
 
+    def teasers(self) -> bool:
+        """Whether an article that begins here belongs to a list of other pages."""
+        return any(tag in ("aside", "nav", "footer") for tag, _ in self.open)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -95,10 +102,13 @@ class _Blocks(HTMLParser):
             role = _SILENT
         elif role == _COMMENT or _COMMENTS.search(names):
             role = _COMMENT
-        elif tag in ("article", "main"):
+        elif tag == "main" or tag == "article" and not self.teasers():
             role = _ARTICLE
-        elif tag in ASIDE or tag == "header" and role != _ARTICLE or tag not in ("html", "body") and _ROLE.search(names):
+        elif tag in ASIDE or tag == "header" and role != _ARTICLE:
             role = _ASIDE
+        elif tag not in ("html", "body") and role != _ASIDE and _ROLE.search(names) and not (
+                role == _ARTICLE and _HEADER.search(names)):  # an article's own header holds its title
+            role = _NAMED
         self.open.append((tag, role))
 
     def handle_endtag(self, tag: str) -> None:
@@ -148,7 +158,7 @@ def judge(text: str, linked: int, role: str | None, listed: bool = True) -> bool
 
     ``listed`` says whether the stop words fit the page's language.
     """
-    if role in (_ASIDE, _COMMENT):
+    if role in (_ASIDE, _NAMED, _COMMENT):
         return BAD
     if role == _ARTICLE:
         return GOOD
@@ -205,10 +215,16 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    listed = covered(parser.blocks)
-    labels = [judge(*block, listed) for block in parser.blocks]
-    keep = inherit(judge_runs([text for text, _, _ in parser.blocks], labels, listed))
-    return " ".join(text for (text, _, _), good in zip(parser.blocks, keep) if good)
+    blocks = parser.blocks
+    if not any(role == _ARTICLE for _, _, role in blocks):
+        named = sum(len(text) for text, _, role in blocks if role == _NAMED)
+        if 2 * named > sum(len(text) for text, _, _ in blocks):
+            # What holds most of the page isn't a mere part of it, whatever its name.
+            blocks = [(text, linked, None if role == _NAMED else role) for text, linked, role in blocks]
+    listed = covered(blocks)
+    labels = [judge(*block, listed) for block in blocks]
+    keep = inherit(judge_runs([text for text, _, _ in blocks], labels, listed))
+    return " ".join(text for (text, _, _), good in zip(blocks, keep) if good)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
