@@ -6,15 +6,19 @@ tests compare the jobs with them. The model is compared with a direct fit.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.operators import app_sets
 from lendlens.operators import borrowers as B
 from lendlens.operators import default_risk as D
 from lendlens.operators import installs as I
 from lendlens.operators import loans as L
 from lendlens.operators import matching as M
+from lendlens.operators.backtest import backtest
 from lendlens.plans import borrowers as PB
 from lendlens.plans import installs as PI
 from lendlens.plans import loans as PL
@@ -91,6 +95,24 @@ def app_group_default_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.rates_by_app_group(outcomes, I.installs_before(dated_installs(spark, tables_dir), firsts), groups)
 
 
+def default_app_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of app kinds that a tenth of all borrowers had before their first loan, and their default rates."""
+    flags = PI.flag_risky_apps(spark, tables_dir)
+    outcomes = stage_table(spark, _outcomes(spark, tables_dir), "borrower_outcomes")
+    firsts = PL.raw_orders(spark, tables_dir).transform(L.first_order_dates).join(outcomes, "user_id", "left_semi")
+    held = I.installs_before(dated_installs(spark, tables_dir), firsts)
+    baskets = stage_table(spark, app_sets.baskets(outcomes, held, app_sets.kinds_of_apps(flags)), "app_baskets")
+    return app_sets.default_rates_of_sets(outcomes, baskets)
+
+
+def default_model_backtest(spark: SparkSession, tables_dir: str, first: str = "2022-07-01", last: str = "2023-03-01",
+                           as_of: str = PL.AS_OF) -> DataFrame:
+    """Month by month, what the default model would have predicted from past borrowers, and what happened."""
+    orders = stage_table(spark, PL.clean_orders(spark, tables_dir), "clean_orders")
+    return backtest(orders, dt.date.fromisoformat(first), dt.date.fromisoformat(last), as_of,
+                    lambda table, name: stage_table(spark, table, name))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _LOANS_CTE = f"""{PL.LABELLED_CTE},
