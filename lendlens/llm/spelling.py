@@ -82,7 +82,8 @@ def words_one_edit_apart(words: DataFrame, symbols: str) -> DataFrame:
     asking = words.select("word", F.explode(one_edit_neighbourhood(form, symbols)).alias("reduced"))
     known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), form.alias("reduced"))
     one_edit = (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    return asking.join(known, "reduced").where(one_edit).drop("reduced")
+    # Spark takes the neighbourhoods for as small as the words they come from, and would broadcast them.
+    return asking.hint("merge").join(known, "reduced").where(one_edit).drop("reduced")
 
 
 def with_roots(forms: DataFrame, longest: int) -> DataFrame:

@@ -66,3 +66,10 @@ def test_spelling_variants(spark, monkeypatch, ratio):
 
 def test_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_neighbourhoods_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([("banana", 9), ("banan", 5)], "word string, n bigint").write.parquet(str(tmp_path / "words"))
+    near = spelling.words_one_edit_apart(spark.read.parquet(str(tmp_path / "words")), "0123")
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in near.distinct().collect()} == {("banana", "banan", 5), ("banan", "banana", 9)}
