@@ -91,7 +91,8 @@ def rows_by_header(spark: SparkSession, path: str, names: Sequence[str], number:
         "file", "file_name", F.col("number").alias("at"), F.array("cells.*").alias("cells"))
     headers = with_sequence(rows.filter("at = 0").select("file", "file_name", F.col("cells").alias("header")),
                             ["file_name", "file"], "nth")
-    found = rows.filter("at > 0").drop("file_name").join(headers.drop("file_name"), "file", "left")
+    # One row a file, so the records needn't be shuffled.
+    found = rows.filter("at > 0").drop("file_name").join(F.broadcast(headers.drop("file_name")), "file", "left")
     known = F.sort_array("header") == F.sort_array(F.array(*map(F.lit, names)))
     place = F.when(known, F.array_position("header", F.lit(names[0]))).otherwise(
         F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file"))))

@@ -8,28 +8,50 @@ quotes before it is odd. Each block's count is enough to know how the next one b
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlens.sources.tables import stage_table
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's place in its block, and the quotes in the block before it and after it."""
+    block, nth, quotes = None, 0, 0
+    for batch in batches:
+        found = np.cumsum(batch.column("quotes").to_numpy(), dtype=np.int64)
+        files, starts = batch.column("file"), batch.column("block")
+        changed = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1])) if len(batch) else []
+        cuts = [0, *(np.flatnonzero(changed) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if (files[a].as_py(), starts[a].as_py()) != block:
+                block, nth, quotes = (files[a].as_py(), starts[a].as_py()), 0, 0
+            after = found[a:b] - (found[a - 1] if a else 0) + quotes
+            before = np.append(quotes, after[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c)[a:b] for c in ("file", "file_name", "block", "line")]
+                + [pa.array(np.arange(nth, nth + b - a)), pa.array(before), pa.array(after)],
+                ["file", "file_name", "block", "line", "nth", "before", "after"])
+            nth, quotes = nth + b - a, int(after[-1])
+
+
 def _numbered_lines(spark: SparkSession, path: str, glob: str) -> DataFrame:
-    """Every line with its ``number``, ascending within its file, and whether it ``begins`` a record."""
+    """Every line with its place in its block, and the quotes in the block before it and after it.
+
+    One task reads a block from its beginning to its end, so nothing is shuffled.
+    """
     lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", glob).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"),
-        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"),
         (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"))
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("all")).select(
-        "file", "block", F.coalesce(F.sum("all").over(earlier_blocks), F.lit(0)).alias("before_block"))
-    in_block = Window.partitionBy("file", "block").orderBy("at")
-    before = F.col("before_block") + F.sum("quotes").over(in_block) - F.col("quotes")
-    # A line takes a byte at least, so no block has more lines than bytes and numbers don't meet.
-    return lines.join(blocks, ["file", "block"]).select(
-        "file", "file_name", "block", "line", (F.col("block") + F.row_number().over(in_block) - 1).alias("number"),
-        (before % 2 == 0).alias("begins"), (F.col("quotes") % 2 == 0).alias("closed"))
+    return lines.mapInArrow(_in_blocks, "file string, file_name string, block bigint, line string, nth bigint, "
+                                        "before bigint, after bigint")
 
 
 def csv_records(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
@@ -39,9 +61,16 @@ def csv_records(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     text, line breaks in cells included; blank lines between records are left out.
     """
     lines = stage_table(spark, _numbered_lines(spark, path, glob), "csv_lines")
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    quotes = lines.groupBy("file", "block").agg(F.max("after").alias("all")).select(
+        "file", "block", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("before_block"))
+    # A line takes a byte at least, so no block has more lines than bytes and numbers don't meet.
+    lines = lines.join(F.broadcast(quotes), ["file", "block"]).select(
+        "file", "file_name", "block", "line", (F.col("block") + F.col("nth")).alias("number"),
+        ((F.col("before_block") + F.col("before")) % 2 == 0).alias("begins"),
+        ((F.col("after") - F.col("before")) % 2 == 0).alias("closed"))
     # The record that is open where a block begins is the last one begun in an earlier block.
     begun = F.when(F.col("begins"), F.col("number"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("file", "block").agg(F.max(begun).alias("last")).select(
         "file", "block", F.max("last").over(earlier).alias("open"))
     whole = F.col("begins") & F.col("closed")

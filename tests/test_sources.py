@@ -167,3 +167,11 @@ def test_install_log_with_an_unknown_header_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("user,package_id,name,create_time\n2,y,b,NULL\n")
     with pytest.raises(Exception, match="unexpected header"):
         FS.read_install_log(spark, str(tmp_path)).collect()
+
+
+def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x\n"1\n2"\n3\n')
+    lines = _numbered_lines(spark, str(tmp_path), "*.csv")
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in lines.select("line", "nth", "before", "after").collect()] == [
+        ("x", 0, 0, 0), ('"1', 1, 0, 1), ('2"', 2, 1, 2), ("3", 3, 2, 2)]
