@@ -30,8 +30,8 @@ def label_windows(orders: DataFrame, months: Iterable[dt.date], as_of: str | dt.
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """Per month: borrowers, bad ones, how many were expected, and how well the scores rank them.
 
-    ``scored`` has (month, training_borrowers, is_bad, probability); a month without test rows has one row whose
-    ``is_bad`` is null. ``auc`` is the share of pairs of a bad and a good borrower in which the bad one has the higher
+    ``scored`` has (month, training_borrowers, is_bad, probability); a row whose ``is_bad`` is null only keeps its
+    month in the result. ``auc`` is the share of pairs of a bad and a good borrower in which the bad one has the higher
     probability at 6 decimals, equal ones counting half; null without pairs.
     """
     # At 6 decimals a month has a million different scores at most, however many borrowers.
@@ -60,21 +60,24 @@ def backtest(orders: DataFrame, first: dt.date, last: dt.date, as_of: str | dt.d
         months.append(month)
         month = add_months(month, 1)
     observed = sorted({add_months(m, -MONTHS_BEFORE) for m in months} | set(months))
-    windows = stage(label_windows(orders, observed, as_of), "backtest_windows")
-    of_month, scored = lambda m: windows.filter(F.col("observed") == D.day_column(m)), []
+    # One at a time: in a union, a task would read its part of every window.
+    windows, scored = {m: stage(label_windows(orders, [m], as_of), "backtest_windows") for m in observed}, []
     for month in months:
-        training, test = of_month(add_months(month, -MONTHS_BEFORE)), of_month(month)
+        training, test = windows[add_months(month, -MONTHS_BEFORE)], windows[month]
         model = D.fit_default_model(training)
         if model is None:
             continue
+        fitted_on = F.lit(training.count()).alias("training_borrowers")
         outcome = test.select("user_id", F.col("label").isin("bad", "severe").alias("is_bad"))
         known = D.score_defaults(test, model).join(outcome, "user_id")
-        fitted = training.agg(F.count(F.lit(1)).alias("training_borrowers"))
-        scored.append(fitted.join(known, F.lit(True), "left").select(  # one row, kept if there is nobody to test
-            D.day_column(month).alias("month"), "training_borrowers", "is_bad",
-            F.col("default_probability").alias("probability")))
+        scored.append(known.select(
+            D.day_column(month).alias("month"), fitted_on, "is_bad", F.col("default_probability").alias("probability")))
+        # The month keeps its row if there is nobody to test.
+        scored.append(training.sparkSession.range(1).select(
+            D.day_column(month).alias("month"), fitted_on, F.lit(None).cast("boolean").alias("is_bad"),
+            F.lit(None).cast("double").alias("probability")))
     if not scored:
-        return ranking_quality(windows.limit(0).select(
+        return ranking_quality(label_windows(orders.limit(0), [first], as_of).select(
             F.col("observed").alias("month"), F.col("loans").alias("training_borrowers"), F.lit(True).alias("is_bad"),
             F.lit(0.0).alias("probability")))
     return ranking_quality(reduce(DataFrame.unionByName, scored))

@@ -12,6 +12,7 @@ from lendlens.operators import app_sets, backtest
 from lendlens.operators import default_risk as D
 from lendlens.plans import default_risk as P
 from lendlens.plans import loans as PL
+from lendlens.sources.tables import LOAN_ORDERS
 
 
 @pytest.mark.parametrize("bad_share", [0.4, 0.0])
@@ -77,3 +78,15 @@ def test_months_without_both_outcomes_have_no_row(spark, sf001):
     rows = P.default_model_backtest(spark, sf001, "2021-01-01", "2021-02-01")
     assert rows.columns == ["month", "training_borrowers", "borrowers", "bad_borrowers", "expected_bad", "auc"]
     assert rows.count() == 0
+
+
+def test_backtest_writes_each_window_by_itself(spark):
+    plans = []
+
+    def stage(table, name):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return table
+
+    orders = spark.createDataFrame([], LOAN_ORDERS)
+    assert backtest.backtest(orders, dt.date(2022, 7, 1), dt.date(2022, 7, 1), "2023-04-10", stage).count() == 0
+    assert len(plans) == 2 and not any("Union" in plan for plan in plans)
