@@ -1,8 +1,7 @@
 """The de-duplicated install table, kept up to date as new parts of the log arrive.
 
-The table is cut into buckets of users. A new part of the log is reduced to its first
-sightings and merged into the buckets that it touches; only those are read and written
-again, together with what they say about each app. Every merge writes to a new folder
+The table is cut into buckets of users. A new part of the log is merged into the buckets
+that it touches, in one aggregate of first sightings; only those are read and written again, together with what they say about each app. Every merge writes to a new folder
 and then commits a list of the folder that holds each bucket. Readers follow the last
 list, so an interrupted merge changes nothing, and repeating one changes nothing either.
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from lendlens.operators import installs as I
 from lendlens.operators.loans import first_row_per_key
-from lendlens.sources.tables import stage_table
 
 BUCKETS = 64
 INSTALLS = "row_seq bigint, user_id bigint, app_id string, name string, create_time timestamp_ntz, bucket int"
@@ -52,7 +50,7 @@ def add_installs(log: DataFrame, store: str) -> None:
     spark = log.sparkSession
     last, folders = _last_commit(spark, store)
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
-    new = stage_table(spark, I.dedupe_installs(log).withColumn("bucket", bucket), "new_installs")
+    new = I.raw_installs(log).select(*I.INSTALL_COLUMNS).withColumn("bucket", bucket)
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]
     old = _read(spark, store, "installs", INSTALLS, {b: folders[b] for b in touched if b in folders})
     merged = first_row_per_key(old.unionByName(new), ["bucket", "user_id", "app_id"])

@@ -5,14 +5,16 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendlens.plans import installs as PI
 from lendlens.plans import streaming as PS
+from lendlens.session import shared_dir
 from lendlens.sources import install_store as IS
-from lendlens.sources.tables import read_table
+from lendlens.sources.tables import APP_INSTALLS, read_table
 from lendlens.streaming import installs as S
 from oracle import assert_same
 
@@ -74,3 +76,12 @@ def test_registered_stream_job_reads_a_folder_of_part_files(spark, sf0001, tmp_p
     spark.read.parquet(os.path.join(sf0001, "app_installs.parquet")).repartition(3).write.parquet(
         str(tmp_path / "app_installs.parquet"))
     assert _rows(PS.install_dedupe_stream(spark, str(tmp_path))) == _rows(PI.deduped(spark, sf0001))
+
+
+def test_merge_writes_new_installs_only_once(spark, tmp_path):
+    log = spark.createDataFrame([(2, 1, "a", "A", None), (1, 1, "a", "B", None)], APP_INSTALLS)
+    staged = Path(shared_dir(spark), "lendlens", "tables", "new_installs")
+    before = len(list(staged.glob("*")))
+    IS.add_installs(log, str(tmp_path / "store"))
+    assert len(list(staged.glob("*"))) == before
+    assert [r.row_seq for r in IS.stored_installs(spark, str(tmp_path / "store")).collect()] == [1]
